@@ -10,10 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from larder.session import checkpoint_dir
-
 # Session setting that names the lake root; without it the lake lives in the
-# shared checkpoint folder.
+# shared checkpoint folder, or else in the warehouse folder.
 LAKE_ROOT_CONF = "larder.lake.root"
 
 # Batch entities landed as CSV snapshots and stream entities archived as Avro.
@@ -28,9 +26,15 @@ class Lake:
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Lake":
         """The lake named by the session (``larder.lake.root``), else a
-        ``lake`` folder in the shared checkpoint folder."""
+        ``lake`` folder in the shared checkpoint folder, else in the
+        warehouse folder."""
         root = spark.conf.get(LAKE_ROOT_CONF, None)
-        return cls(root or checkpoint_dir(spark).rstrip("/") + "/lake")
+        if not root:
+            shared = spark.sparkContext.getCheckpointDir() or spark.conf.get(
+                "spark.sql.warehouse.dir"
+            )
+            root = shared.rstrip("/") + "/lake"
+        return cls(root)
 
     def _join(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
