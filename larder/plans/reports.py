@@ -267,3 +267,117 @@ def encode_item_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded items turned back into envelopes with JSON payloads."""
     return encode_messages(_items(spark, folder), ITEM_FIELDS, "pubsub_event_timestamp")
 
+
+
+# Reference SQL ---------------------------------------------------------------
+# The same results stated in SQL over the raw tables, each registered as a view
+# under its export name; tests compare the reports with them.
+
+UNIQUE_CUSTOMER_IDS_SQL = """
+SELECT string_field_0 AS customer_id, count(*) AS n_rows
+FROM raw_customers WHERE string_field_0 IS NOT NULL
+GROUP BY string_field_0 HAVING count(*) > 1
+"""
+
+UNIQUE_PRODUCT_SKUS_SQL = """
+SELECT sku, count(*) AS n_rows FROM raw_products WHERE sku IS NOT NULL
+GROUP BY sku HAVING count(*) > 1
+"""
+
+UNIQUE_STORE_IDS_SQL = """
+SELECT id, count(*) AS n_rows FROM raw_stores WHERE id IS NOT NULL
+GROUP BY id HAVING count(*) > 1
+"""
+
+UNIQUE_SUPPLY_PAIRS_SQL = """
+SELECT id, sku, count(*) AS n_rows FROM raw_supplies
+WHERE id IS NOT NULL AND sku IS NOT NULL
+GROUP BY id, sku HAVING count(*) > 1
+"""
+
+REPEATED_ITEM_PAYLOADS_SQL = """
+SELECT message, count(*) AS n_rows, count(DISTINCT timestamp) AS n_timestamps
+FROM raw_item_messages GROUP BY message HAVING count(*) > 1
+"""
+
+DUPLICATE_ITEM_ENVELOPES_SQL = """
+SELECT message, timestamp, count(*) AS n_rows
+FROM raw_item_messages GROUP BY message, timestamp HAVING count(*) > 1
+"""
+
+NULL_CUSTOMER_NAMES_SQL = """
+SELECT string_field_0 AS customer_id, string_field_1 AS customer_name
+FROM raw_customers WHERE string_field_1 IS NULL
+"""
+
+ORPHAN_SUPPLY_SKUS_SQL = """
+SELECT s.sku, count(*) AS n_rows FROM raw_supplies s
+WHERE s.sku IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM raw_products p WHERE p.sku = s.sku)
+GROUP BY s.sku
+"""
+
+PREVIEW_PRODUCTS_SQL = """
+SELECT sku, name, type, price, description FROM raw_products
+ORDER BY sku NULLS FIRST, price NULLS FIRST, name NULLS FIRST,
+         type NULLS FIRST, description NULLS FIRST
+LIMIT 5
+"""
+
+ORDER_EVENT_TIMES_SQL = """
+SELECT timestamp, make_timestamp(timestamp * 1000) AS event_time
+FROM raw_order_messages
+"""
+
+ORDER_PAYLOAD_TEXT_SQL = """
+SELECT timestamp, decode(message) AS payload FROM raw_order_messages
+"""
+
+RAW_LAYER_SHAPE_SQL = """
+SELECT 'raw_customers' AS table_name, count(*) AS n_rows, 2::BIGINT AS n_columns FROM raw_customers
+UNION ALL SELECT 'raw_products', count(*), 5 FROM raw_products
+UNION ALL SELECT 'raw_stores', count(*), 4 FROM raw_stores
+UNION ALL SELECT 'raw_supplies', count(*), 5 FROM raw_supplies
+UNION ALL SELECT 'raw_item_messages', count(*), 2 FROM raw_item_messages
+UNION ALL SELECT 'raw_order_messages', count(*), 2 FROM raw_order_messages
+"""
+
+
+def _profile_sql(table: str, columns: tuple[str, ...]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+        f"count(*) - count({c}) AS n_nulls, count(DISTINCT {c}) AS n_distinct FROM {table}"
+        for c in columns
+    )
+
+
+# Columns of each raw table, in order.
+RAW_COLUMNS = {
+    "raw_customers": ("string_field_0", "string_field_1"),
+    "raw_products": ("sku", "name", "type", "price", "description"),
+    "raw_stores": ("id", "name", "opened_at", "tax_rate"),
+    "raw_supplies": ("id", "name", "cost", "perishable", "sku"),
+    "raw_item_messages": ("message", "timestamp"),
+    "raw_order_messages": ("message", "timestamp"),
+}
+
+PROFILE_RAW_COLUMNS_SQL = "\nUNION ALL ".join(_profile_sql(t, c) for t, c in RAW_COLUMNS.items())
+
+
+def _check_sql(model: str, column: str, check: str) -> str:
+    if check == UNIQUE:
+        failures = (
+            f"(SELECT count(*) FROM (SELECT {column} FROM {model} WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING count(*) > 1))"
+        )
+    else:
+        failures = f"(SELECT count(*) FROM {model} WHERE {column} IS NULL)"
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name, "
+        f"{failures} AS failures, {failures} = 0 AS passed"
+    )
+
+
+CHECK_REPORT_RAW_LAYER_SQL = "\nUNION ALL ".join(
+    _check_sql(c.model, c.column, c.check) for c in RAW_LAYER_CHECKS
+)

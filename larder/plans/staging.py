@@ -106,3 +106,9 @@ def first_model(spark: SparkSession) -> DataFrame:
 def second_model(first: DataFrame) -> DataFrame:
     """Starter model over the first: keeps the row with id 1."""
     return first.where(F.col("id") == 1)
+
+
+# The staged customers stated in SQL over the raw export, for tests.
+STAGED_CUSTOMERS_SQL = """
+SELECT string_field_0 AS customer_id, string_field_1 AS customer_name FROM raw_customers
+"""
