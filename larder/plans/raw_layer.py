@@ -62,13 +62,13 @@ def load_csv_append(
     """
     if table_exists(spark, table):
         schema = spark.table(table).schema
-        if positional:
-            df = scan_csv_positional(spark, path, n_columns=len(schema.fields))
-        else:
-            try:
+        try:
+            if positional:
+                df = scan_csv_positional(spark, path, n_columns=len(schema.fields))
+            else:
                 df = scan_csv_inferred(spark, path, schema=schema)
-            except SourceUnreadable as err:
-                raise SchemaMismatch(str(err)) from err
+        except SourceUnreadable as err:
+            raise SchemaMismatch(f"{table}: {err}") from err
     else:
         df = scan_csv_positional(spark, path) if positional else scan_csv_inferred(spark, path)
     return append_table(df, table, location)
