@@ -130,10 +130,13 @@ def is_record(text: Column, parsed: Column) -> Column:
     )
 
 
-def scalar_text(value: Column) -> Column:
+def scalar_text(value: Column, kind: Column | None = None) -> Column:
     """A record value as text: strings as written, numbers and booleans as
-    their JSON literal; NULL for a missing key, null, an object or a list."""
-    kind = F.schema_of_variant(value)
+    their JSON literal; NULL for a missing key, null, an object or a list.
+
+    ``kind`` is ``schema_of_variant(value)`` when the caller has it already.
+    """
+    kind = F.schema_of_variant(value) if kind is None else kind
     return (
         F.when(kind == "STRING", F.variant_get(value, "$", "string"))
         .when(
@@ -144,9 +147,10 @@ def scalar_text(value: Column) -> Column:
     )
 
 
-def has_value(value: Column) -> Column:
+def has_value(value: Column, kind: Column | None = None) -> Column:
     """True when the record holds the key with a value other than null."""
-    return value.isNotNull() & (F.schema_of_variant(value) != "VOID")
+    kind = F.schema_of_variant(value) if kind is None else kind
+    return value.isNotNull() & (kind != "VOID")
 
 
 def whole_number(text: Column) -> Column:
@@ -176,26 +180,29 @@ def decoded_fields(
     strict: bool = True,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Decode each envelope into ``_text``, ``_record``, ``_is_record`` and one
-    raw VARIANT column ``_v_<field>`` per field, keeping the ``keep`` columns.
+    """Decode each envelope, keeping the ``keep`` columns and adding:
+
+    ``_text`` (the payload as text), ``_is_record``, and per field ``f`` the
+    raw value ``_v_f`` (VARIANT, NULL unless the text is a record), its JSON
+    kind ``_k_f`` and its text ``_s_f`` (see ``scalar_text``).
 
-    The payload is parsed once; the per-field extraction reads the struct.
+    Each step is its own projection over named columns, so the payload is
+    parsed once and every later expression reads plain columns instead of
+    repeating the parse or the type test.
     """
-    text = bytes_to_text(message_col, strict=strict)
-    staged = df.select(*keep, text.alias("_text"))
-    parsed = parse_record(F.col("_text"), fields)
-    staged = staged.select("*", parsed.alias("_record"))
-    staged = staged.select(
-        "*", is_record(F.col("_text"), F.col("_record")).alias("_is_record")
-    )
-    return staged.select(
+    keep = list(keep)
+    d = df.select(*keep, bytes_to_text(message_col, strict=strict).alias("_text"))
+    d = d.select("*", parse_record(F.col("_text"), fields).alias("_record"))
+    d = d.select("*", is_record(F.col("_text"), F.col("_record")).alias("_is_record"))
+    d = d.select(
         *keep,
         "_text",
         "_is_record",
-        *[
-            F.when(F.col("_is_record"), F.col("_record")[f]).alias(f"_v_{f}")
-            for f in fields
-        ],
+        *[F.when(F.col("_is_record"), F.col("_record")[f]).alias(f"_v_{f}") for f in fields],
+    )
+    d = d.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}") for f in fields])
+    return d.select(
+        "*", *[scalar_text(F.col(f"_v_{f}"), F.col(f"_k_{f}")).alias(f"_s_{f}") for f in fields]
     )
 
 

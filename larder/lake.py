@@ -6,6 +6,7 @@ executors reach (an object-store prefix or a distributed file system).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -57,3 +58,7 @@ class Lake:
     def checkpoint(self, job: str) -> str:
         """Checkpoint folder of a streaming job."""
         return self._join("_checkpoints", job)
+
+    def work(self, job: str) -> str:
+        """A new folder for intermediate results of one run of a job."""
+        return self._join("_work", f"{job}-{uuid.uuid4().hex}")

@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.messages import ITEM_FIELDS, ORDER_FIELDS, decoded_fields, scalar_text
-from larder.plans.staging import _order_columns, order_bad_value, stage_items_columns
+from larder.functions.messages import ITEM_FIELDS, ORDER_FIELDS, decoded_fields
+from larder.plans.staging import _order_columns, order_bad_value, stage_items_columns, typed_order_fields
 
 NOT_UTF8, NOT_A_RECORD, MISSING_ID, BAD_VALUE = "not_utf8", "not_a_record", "missing_id", "bad_value"
 
 
 def _base_reason() -> Column:
-    id_text = scalar_text(F.col("_v_id"))
     return (
         F.when(F.col("message").isNotNull() & F.col("_text").isNull(), F.lit(NOT_UTF8))
         .when(~F.col("_is_record"), F.lit(NOT_A_RECORD))
-        .when(id_text.isNull(), F.lit(MISSING_ID))
+        .when(F.col("_s_id").isNull(), F.lit(MISSING_ID))
     )
 
 
@@ -34,10 +33,11 @@ def classify_items(envelopes: DataFrame) -> DataFrame:
 def classify_orders(envelopes: DataFrame) -> DataFrame:
     """Order envelopes with ``reason`` (NULL when the row can be staged
     cleanly) and the staged order columns."""
-    d = decoded_fields(envelopes, ORDER_FIELDS, strict=False, keep=("message", "timestamp"))
-    reason = _base_reason()
-    reason = F.when(reason.isNotNull(), reason).when(order_bad_value(), F.lit(BAD_VALUE))
-    return d.select("message", "timestamp", reason.alias("reason"), *_order_columns(d))
+    d = typed_order_fields(
+        decoded_fields(envelopes, ORDER_FIELDS, strict=False, keep=("message", "timestamp"))
+    )
+    reason = _base_reason().when(order_bad_value(), F.lit(BAD_VALUE))
+    return d.select("message", "timestamp", reason.alias("reason"), *_order_columns())
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from larder.plans.staging import (
     stage_orders,
 )
 from larder.sources.raw import read_raw
-from larder.sources.tables import materialize_table, materialize_view
+from larder.sources.tables import materialize_table, materialize_view, remove_own_folder
 from larder.streaming.jobs import merge_into_table
 
 STAGING_DB = "staging"
@@ -96,13 +96,35 @@ def merge_staged_orders(spark: SparkSession, folder: str, lake: Lake | None = No
     return _merge(spark, rows, MERGED_ORDERS, ORDER_COLUMNS, lake)
 
 
+def split_quarantine(
+    classified: DataFrame, columns: tuple, staged_table: str, quarantine_table: str, lake: Lake | None = None
+) -> DataFrame:
+    """Store classified envelopes: rows with a reason in the quarantine table,
+    the others in the staged table. Returns the quarantined rows.
+
+    The payloads are decoded once: the classified rows are written to a work
+    folder of this run, both tables are built from it, and the folder is
+    removed. (Filtering the classification directly would make Spark push
+    the filter into the decoding and repeat it.)
+    """
+    spark = classified.sparkSession
+    lake = lake or Lake.from_session(spark)
+    work = lake.work(quarantine_table)
+    classified.write.parquet(work)
+    try:
+        rows = spark.read.parquet(work)
+        store(usable(rows, columns), STAGING_DB, staged_table, lake)
+        return store(quarantined(rows), QUARANTINE_DB, quarantine_table, lake)
+    finally:
+        remove_own_folder(spark, work)
+
+
 def quarantine_item_messages(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Store item envelopes that cannot be staged, with a reason, in the
     quarantine table and the others in the staged items table; returns the
     quarantined rows."""
     classified = classify_items(read_raw(spark, folder, "raw_item_messages"))
-    store(usable(classified, ITEM_COLUMNS), STAGING_DB, STAGED_ITEMS, lake)
-    return store(quarantined(classified), QUARANTINE_DB, "items", lake)
+    return split_quarantine(classified, ITEM_COLUMNS, STAGED_ITEMS, "items", lake)
 
 
 def quarantine_order_messages(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
@@ -110,8 +132,7 @@ def quarantine_order_messages(spark: SparkSession, folder: str, lake: Lake | Non
     the quarantine table and the others in the staged orders table; returns
     the quarantined rows."""
     classified = classify_orders(read_raw(spark, folder, "raw_order_messages"))
-    store(usable(classified, ORDER_COLUMNS), STAGING_DB, STAGED_ORDERS, lake)
-    return store(quarantined(classified), QUARANTINE_DB, "orders", lake)
+    return split_quarantine(classified, ORDER_COLUMNS, STAGED_ORDERS, "orders", lake)
 
 
 _BUILD_REPORT = StructType(

@@ -17,7 +17,6 @@ from larder.functions.messages import (
     epoch_millis_to_timestamp,
     has_value,
     iso_utc_timestamp,
-    scalar_text,
     whole_number,
 )
 
@@ -54,19 +53,28 @@ def stage_items_columns() -> list[Column]:
     """Staged item columns over rows decoded by ``decoded_fields``."""
     return [
         epoch_millis_to_timestamp("timestamp").alias("pubsub_event_timestamp"),
-        *[scalar_text(F.col(f"_v_{f}")).alias(f) for f in ITEM_FIELDS],
+        *[F.col(f"_s_{f}").alias(f) for f in ITEM_FIELDS],
     ]
 
 
-def _order_columns(d: DataFrame) -> list[Column]:
-    text = {f: scalar_text(F.col(f"_v_{f}")) for f in ORDER_FIELDS}
+def typed_order_fields(d: DataFrame) -> DataFrame:
+    """Decoded order rows (see ``decoded_fields``) with ``ordered_at`` and the
+    amounts typed, in columns ``_t_<field>``."""
+    return d.select(
+        "*",
+        iso_utc_timestamp(F.col("_s_ordered_at")).alias("_t_ordered_at"),
+        *[whole_number(F.col(f"_s_{a}")).alias(f"_t_{a}") for a in _AMOUNTS],
+    )
+
+
+def _order_columns() -> list[Column]:
     return [
         epoch_millis_to_timestamp("timestamp").alias("pubsub_event_timestamp"),
-        text["id"].alias("id"),
-        text["customer_id"].alias("customer_id"),
-        text["store_id"].alias("store_id"),
-        iso_utc_timestamp(text["ordered_at"]).alias("ordered_at"),
-        *[whole_number(text[a]).alias(a) for a in _AMOUNTS],
+        F.col("_s_id").alias("id"),
+        F.col("_s_customer_id").alias("customer_id"),
+        F.col("_s_store_id").alias("store_id"),
+        F.col("_t_ordered_at").alias("ordered_at"),
+        *[F.col(f"_t_{a}").alias(a) for a in _AMOUNTS],
     ]
 
 
@@ -77,21 +85,16 @@ def stage_orders(envelopes: DataFrame, strict: bool = True) -> DataFrame:
     Values that do not parse are NULL.
     """
     d = decoded_fields(envelopes, ORDER_FIELDS, strict=strict, keep=("timestamp",))
-    return d.select(*_order_columns(d))
+    return typed_order_fields(d).select(*_order_columns())
 
 
 def order_bad_value() -> Column:
-    """For decoded order rows (see ``decoded_fields``): true when ordered_at or
-    an amount holds a value that does not parse; a missing key or null is
-    fine."""
-    text = {f: scalar_text(F.col(f"_v_{f}")) for f in ORDER_FIELDS}
-    typed = {
-        "ordered_at": iso_utc_timestamp(text["ordered_at"]),
-        **{a: whole_number(text[a]) for a in _AMOUNTS},
-    }
+    """Over ``typed_order_fields`` rows: true when ordered_at or an amount
+    holds a value that does not parse; a missing key or null is fine."""
     bad = F.lit(False)
-    for name, value in typed.items():
-        bad = bad | (has_value(F.col(f"_v_{name}")) & value.isNull())
+    for name in ("ordered_at",) + _AMOUNTS:
+        present = has_value(F.col(f"_v_{name}"), F.col(f"_k_{name}"))
+        bad = bad | (present & F.col(f"_t_{name}").isNull())
     return bad
 
 

@@ -48,6 +48,13 @@ def materialize_table(df: DataFrame, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created for intermediate results."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def drop_table_entry(spark: SparkSession, name: str) -> None:
     """Forget an external table in the catalog; its files stay where they are."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

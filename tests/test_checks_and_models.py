@@ -63,3 +63,12 @@ def test_build_all_models(spark, scratch):
         ("my_first_dbt_model", "table", 2),
         ("my_second_dbt_model", "view", 1),
     }
+
+
+def test_profiles_of_an_empty_table(spark):
+    from larder.operators.profile import approx_profile_columns, profile_columns, table_shape
+
+    empty = spark.createDataFrame([], "a string, b bigint")
+    assert {tuple(r) for r in table_shape({"t": empty}).collect()} == {("t", 0, 2)}
+    assert {tuple(r) for r in profile_columns({"t": empty}).collect()} == {("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)}
+    assert {tuple(r) for r in approx_profile_columns({"t": empty}).collect()} == {("t", "a", 0, 0, 0.0), ("t", "b", 0, 0, 0.0)}
