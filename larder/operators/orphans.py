@@ -3,8 +3,7 @@
 The referencing side is counted per key first (a partial aggregate, so a
 key held by many rows shrinks to one row per partition before any shuffle),
 and the parent side is reduced to its distinct keys. Both results are
-partitioned by the key, so the anti join that follows needs no further
-shuffle; when either side turns out small at run time, adaptive execution
+partitioned by the key, so the join that follows needs no further shuffle; when either side turns out small at run time, adaptive execution
 broadcasts it instead.
 """
 
@@ -30,8 +29,11 @@ def orphan_keys(
         .agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
     )
     known = (
-        parent.select(F.col(parent_key).alias(child_key))
-        .where(F.col(child_key).isNotNull())
+        parent.select(F.col(parent_key).alias("_known"))
+        .where(F.col("_known").isNotNull())
         .distinct()
     )
-    return counts.join(known, on=child_key, how="left_anti")
+    # A left join with a NULL test rather than an anti join: Spark would push
+    # an anti join below the count and shuffle every referencing row.
+    joined = counts.join(known, counts[child_key] == known["_known"], "left")
+    return joined.where(F.col("_known").isNull()).select(child_key, count_name)

@@ -21,19 +21,16 @@ ROCKSDB_STATE_STORE = (
 
 
 def build_session(
-    master: str | None = None, app_name: str = "larder", **conf: str
+    master: str | None = None, app_name: str = "larder", conf: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's defaults; ``conf`` overrides them.
-
-    Keys are Spark settings with dots written as underscores, e.g.
-    ``spark_sql_shuffle_partitions="8"``.
-    """
+    """A session with the library's defaults; ``conf`` (Spark settings by
+    their full names) overrides them."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULTS)
-    settings.setdefault("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-    settings.update({k.replace("_", "."): v for k, v in conf.items()})
+    settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+    settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
