@@ -106,18 +106,20 @@ def python_literals_to_json(text: Column) -> Column:
     )
 
 
-def parse_record(text: Column, fields: Sequence[str]) -> Column:
-    """Parse payload text into a struct of VARIANT fields.
-
-    Each named field keeps its JSON type, so a caller can tell a string from a
-    number, an object, a list or ``null``. The struct also carries
-    ``_corrupt_record``, set when the text does not parse.
+def parse_record(json_text: Column, fields: Sequence[str], as_variant: bool = False) -> Column:
+    """Parse record text (JSON, after ``python_literals_to_json``) into a
+    struct with one field per name, plus ``_corrupt_record``, set when the
+    text does not parse.
+
+    Fields are text by default: strings as written, numbers and booleans as
+    their JSON literal, objects and lists as JSON text. With ``as_variant``
+    each field keeps its JSON type instead.
     """
+    kind = VariantType() if as_variant else StringType()
     schema = StructType(
-        [StructField(f, VariantType()) for f in fields]
-        + [StructField(_CORRUPT, StringType())]
+        [StructField(f, kind) for f in fields] + [StructField(_CORRUPT, StringType())]
     )
-    return F.from_json(python_literals_to_json(text), schema, _RECORD_OPTIONS)
+    return F.from_json(json_text, schema, _RECORD_OPTIONS)
 
 
 def is_record(text: Column, parsed: Column) -> Column:
@@ -130,27 +132,25 @@ def is_record(text: Column, parsed: Column) -> Column:
     )
 
 
-def scalar_text(value: Column, kind: Column | None = None) -> Column:
+def _is_container(json_text: Column, field: str) -> Column:
+    """True when the record's value for ``field`` is an object or a list."""
+    kind = F.schema_of_variant(parse_record(json_text, [field], as_variant=True)[field])
+    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+
+
+def scalar_text(raw: Column, json_text: Column, field: str) -> Column:
     """A record value as text: strings as written, numbers and booleans as
     their JSON literal; NULL for a missing key, null, an object or a list.
 
-    ``kind`` is ``schema_of_variant(value)`` when the caller has it already.
+    ``raw`` is the field as parsed to text. Only a value starting with ``{``
+    or ``[`` can be an object or a list, so only those rows parse the record
+    again to learn the value's JSON type.
     """
-    kind = F.schema_of_variant(value) if kind is None else kind
-    return (
-        F.when(kind == "STRING", F.variant_get(value, "$", "string"))
-        .when(
-            kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"),
-            F.lit(None).cast("string"),
-        )
-        .otherwise(F.to_json(value))
-    )
-
-
-def has_value(value: Column, kind: Column | None = None) -> Column:
-    """True when the record holds the key with a value other than null."""
-    kind = F.schema_of_variant(value) if kind is None else kind
-    return value.isNotNull() & (kind != "VOID")
+    first = F.substring(raw, 1, 1)
+    return F.when(
+        (first == "{") | (first == "["),
+        F.when(~_is_container(json_text, field), raw),
+    ).otherwise(raw)
 
 
 def whole_number(text: Column) -> Column:
@@ -183,29 +183,40 @@ def decoded_fields(
     """Decode each envelope, keeping the ``keep`` columns and adding:
 
     ``_text`` (the payload as text), ``_is_record``, and per field ``f`` the
-    raw value ``_v_f`` (VARIANT, NULL unless the text is a record), its JSON
-    kind ``_k_f`` and its text ``_s_f`` (see ``scalar_text``).
+    parsed value ``_r_f`` (text; NULL when the key is missing or null, or the
+    text is not a record) and its scalar text ``_s_f`` (see ``scalar_text``).
 
     Each step is its own projection over named columns, so the payload is
-    parsed once and every later expression reads plain columns instead of
-    repeating the parse or the type test.
+    parsed once and later expressions read plain columns instead of
+    repeating the parse.
     """
     keep = list(keep)
-    d = df.select(*keep, bytes_to_text(message_col, strict=strict).alias("_text"))
-    d = d.select("*", parse_record(F.col("_text"), fields).alias("_record"))
+    payload = F.col(message_col)
+    is_bytes = isinstance(df.schema[message_col].dataType, BinaryType)
+    text = bytes_to_text(payload, strict=strict) if is_bytes else payload
+    d = df.select(*keep, text.alias("_text"))
+    d = d.select("*", python_literals_to_json(F.col("_text")).alias("_json"))
+    d = d.select("*", parse_record(F.col("_json"), fields).alias("_record"))
     d = d.select("*", is_record(F.col("_text"), F.col("_record")).alias("_is_record"))
     d = d.select(
         *keep,
         "_text",
+        "_json",
         "_is_record",
-        *[F.when(F.col("_is_record"), F.col("_record")[f]).alias(f"_v_{f}") for f in fields],
+        *[F.when(F.col("_is_record"), F.col("_record")[f]).alias(f"_r_{f}") for f in fields],
     )
-    d = d.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_k_{f}") for f in fields])
     return d.select(
-        "*", *[scalar_text(F.col(f"_v_{f}"), F.col(f"_k_{f}")).alias(f"_s_{f}") for f in fields]
+        "*", *[scalar_text(F.col(f"_r_{f}"), F.col("_json"), f).alias(f"_s_{f}") for f in fields]
     )
 
 
+def extract_json_scalars(df: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
+    """``df`` with one text column per field, read from the record text in
+    ``column`` (see ``scalar_text``); all NULL when the text is not a record."""
+    d = decoded_fields(df.withColumn("_payload", F.col(column)), fields, "_payload", keep=df.columns)
+    return d.select(*df.columns, *[F.col(f"_s_{f}").alias(f) for f in fields])
+
+
 def encode_messages(
     df: DataFrame, fields: Sequence[str], event_time_col: str
 ) -> DataFrame:

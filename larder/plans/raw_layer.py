@@ -143,3 +143,15 @@ def land_all_batch_snapshots(
         [StructField("entity", StringType()), StructField("n_rows", LongType())]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def build_raw_layer(
+    spark: SparkSession,
+    batch_sources: Mapping[str, str],
+    lake: Lake,
+) -> DataFrame:
+    """Land the batch snapshots at their fixed paths, then append all six
+    sources (the landed CSVs and the two stream archives in the lake) to the
+    raw tables; report rows loaded per table."""
+    land_all_batch_snapshots(spark, batch_sources, lake)
+    return sync_raw_layer(spark, lake_sources(lake), lake)

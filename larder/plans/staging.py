@@ -15,7 +15,6 @@ from larder.functions.messages import (
     ORDER_FIELDS,
     decoded_fields,
     epoch_millis_to_timestamp,
-    has_value,
     iso_utc_timestamp,
     whole_number,
 )
@@ -93,8 +92,7 @@ def order_bad_value() -> Column:
     holds a value that does not parse; a missing key or null is fine."""
     bad = F.lit(False)
     for name in ("ordered_at",) + _AMOUNTS:
-        present = has_value(F.col(f"_v_{name}"), F.col(f"_k_{name}"))
-        bad = bad | (present & F.col(f"_t_{name}").isNull())
+        bad = bad | (F.col(f"_r_{name}").isNotNull() & F.col(f"_t_{name}").isNull())
     return bad
 
 

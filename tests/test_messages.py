@@ -56,10 +56,12 @@ def test_json_and_python_records(spark):
         '{"id": " A b "}',
         "{'id': 'Ünïcødé 汉字'}",
         '{"id": "\\"quoted\\""}',
+        '{"id": "{\\"a\\": 1}"}',
+        '{"id": "[1]", "sku": [1]}',
     ]
     assert ids(spark, payloads) == [
         "a", "a", "o'b", "o'b", "7", "{x}", "true", "None of it", "a", "café", " A b ",
-        "Ünïcødé 汉字", '"quoted"',
+        "Ünïcødé 汉字", '"quoted"', '{"a": 1}', "[1]",
     ]
 
 
@@ -126,3 +128,11 @@ def test_encode_then_decode_round_trip(spark, rows):
     ).select(F.timestamp_millis("ms").alias("pubsub_event_timestamp"), "id", "order_id", "sku")
     back = stage_items(encode_messages(source, ITEM_FIELDS, "pubsub_event_timestamp"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+
+
+def test_extract_json_scalars_on_text(spark):
+    from larder.functions.messages import extract_json_scalars
+
+    df = spark.createDataFrame([("{'k': 69, 'j': [1]}",), ('{"k": "x"}',), ("junk",)], "props string")
+    got = [tuple(r) for r in extract_json_scalars(df, "props", ["k", "j"]).collect()]
+    assert got == [("{'k': 69, 'j': [1]}", "69", None), ('{"k": "x"}', "x", None), ("junk", None, None)]

@@ -133,3 +133,29 @@ def test_table_replaced_and_view_follows(spark, scratch):
     # a model may read the table it replaces
     materialize_table(spark.table(name).select((F.col("x") + 1).alias("x")), name, loc)
     assert sorted(r.x for r in spark.table(name).collect()) == [11, 12]
+
+
+def test_build_raw_layer_lands_and_loads_everything(spark, scratch):
+    from larder.plans.raw_layer import build_raw_layer
+
+    lake = Lake(f"{scratch}/lake")
+    for table in ("raw_batch.customers", "raw_batch.products", "raw_batch.stores", "raw_batch.supplies",
+                  "raw_streaming.items", "raw_streaming.orders"):
+        drop_table_entry(spark, table)
+    # Made-up snapshots, one or two rows each.
+    sources = {
+        "customers": write(f"{scratch}/src/c.csv", "id,name\r\nc1,Ann\r\nc2,\r\n"),
+        "products": write(f"{scratch}/src/p.csv", PRODUCTS),
+        "stores": write(f"{scratch}/src/s.csv", "id,name,opened_at,tax_rate\r\ns1,Main ,2016-09-01T00:00:00,0.0625\r\n"),
+        "supplies": write(f"{scratch}/src/u.csv", "id,name,cost,perishable,sku\r\nSUP-1,bun,12,True,JAF-001\r\n"),
+    }
+    env = spark.createDataFrame([(bytearray(b"{'id': 'x'}"), 1)], "message binary, timestamp bigint")
+    write_avro(env, lake.archive("items"))
+    write_avro(env.union(env), lake.archive("orders"))
+    report = {r.table_name: r.rows_loaded for r in build_raw_layer(spark, sources, lake).collect()}
+    assert report == {
+        "raw_batch.customers": 2, "raw_batch.products": 3, "raw_batch.stores": 1,
+        "raw_batch.supplies": 1, "raw_streaming.items": 1, "raw_streaming.orders": 2,
+    }
+    assert dict(spark.table("raw_batch.supplies").dtypes)["perishable"] == "boolean"
+    assert spark.table("raw_batch.customers").columns == ["string_field_0", "string_field_1"]
