@@ -123,13 +123,24 @@ def dedupe_stream(
     store shards the keys over the shuffle partitions. State grows with the
     number of distinct rows: run with the RocksDB state store for large
     streams.
+
+    Spark's streaming deduplication has no map-side combine, so copies are
+    first dropped within each Arrow batch of each partition; a row repeated
+    many times then reaches the stateful step about once per batch instead
+    of once per copy.
     """
     decoded = decode(stream)
+    local = decoded.mapInPandas(_drop_batch_duplicates, decoded.schema)
     return append_stream_to_table(
-        decoded.dropDuplicates(decoded.columns), table, checkpoint, location, trigger
+        local.dropDuplicates(decoded.columns), table, checkpoint, location, trigger
     )
 
 
+def _drop_batch_duplicates(batches):
+    for pdf in batches:
+        yield pdf.drop_duplicates()
+
+
 def merge_stream(
     stream: DataFrame,
     decode: Callable[[DataFrame], DataFrame],

@@ -69,3 +69,18 @@ def test_incremental_load_takes_each_file_once(spark, data_root, scratch):
     write_avro(second.repartition(2), lake.archive("items"), mode="append")
     flows.incremental_load_items(spark, lake)
     assert bag(spark.table("raw_streaming.items").collect()) == bag(src.collect())
+
+
+def test_dedupe_stream_with_a_hot_group_of_copies(spark, scratch):
+    # Made-up envelopes: one payload copied thousands of times, a few others,
+    # and empty messages that decode to all-NULL rows.
+    hot = [(bytearray(b"{'id': 'i1', 'order_id': 'o1', 'sku': 'S'}"), 7)] * 3000
+    others = [(bytearray(b"{'id': 'i%d'}" % i), i) for i in range(5)]
+    empty = [(bytearray(b""), 9)] * 10
+    df = spark.createDataFrame(hot + others + empty, "message binary, timestamp bigint")
+    df.repartition(3).write.parquet(f"{scratch}/in")
+    spark.sql("DROP TABLE IF EXISTS staging.base_raw_streaming__items_distinct")
+    flows.dedupe_item_stream(spark, f"{scratch}/in", Lake(scratch), max_files=1)
+    got = spark.table("staging.base_raw_streaming__items_distinct")
+    assert bag(got.collect()) == bag(stage_items(df).distinct().collect())
+    assert got.count() == 1 + 5 + 1
