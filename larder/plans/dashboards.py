@@ -1,8 +1,9 @@
 """Extracts that feed the reporting dashboards.
 
-``daily_store_sales`` gives one row per order day and store: orders,
-customers, items and money, over the latest version of every order and item
-(redeliveries, retries and corrected copies count once). Every join happens
+``daily_store_sales`` (per order day and store), ``daily_product_sales`` (per
+order day and SKU) and ``customer_order_summary`` (per customer) all read the
+latest version of every order and item, so redeliveries, retries and
+corrected copies count once. Every join happens
 after aggregation, on keys that are already the grouping keys of one side,
 so the large inputs are shuffled once each; a store or SKU holding a large
 share of rows is summed per partition before any shuffle.
@@ -92,3 +93,88 @@ def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
         )],
         "avg_order_total",
     )
+
+
+def product_unit_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per SKU: supply cost of one unit (the sum over the supplies it uses,
+    each supply counted once) and whether any of them is perishable."""
+    supplies = collapse_versions(
+        read_raw(spark, folder, "raw_supplies").select("id", "sku", "name", "cost", "perishable"),
+        ["id", "sku"],
+    )
+    return supplies.groupBy("sku").agg(
+        F.sum("cost").alias("unit_supply_cost"),
+        F.max(F.coalesce(F.col("perishable"), F.lit(False))).alias("has_perishable_supply"),
+    )
+
+
+def daily_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order day (UTC) and SKU, over the latest version of every
+    item and order.
+
+    Columns: order_date, sku, product_family (the product type in lower
+    case), unit_price, n_items, n_orders, revenue (n_items x unit_price) and
+    supply_cost (n_items x unit supply cost), all in cents; product columns
+    are NULL for a SKU no product row carries. Items whose order is unknown
+    or has no readable ``ordered_at`` have no day and are left out. A SKU
+    with two prices across snapshots takes one of them.
+    """
+    items = latest_items(spark, folder).where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
+    orders = latest_orders(spark, folder).where(F.col("ordered_at").isNotNull()).select(
+        F.col("id").alias("order_key"), F.to_date("ordered_at").alias("order_date")
+    )
+    dated = items.join(orders, items["order_id"] == orders["order_key"])
+    per_day = dated.groupBy("order_date", "sku").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_distinct("order_id").alias("n_orders"),
+    )
+    products = collapse_versions(read_raw(spark, folder, "raw_products"), ["sku"]).select(
+        F.col("sku").alias("product_sku"),
+        F.lower(F.trim(F.col("type"))).alias("product_family"),
+        F.col("price").alias("unit_price"),
+    )
+    costs = product_unit_costs(spark, folder).withColumnRenamed("sku", "cost_sku")
+    out = per_day.join(products, per_day["sku"] == products["product_sku"], "left").join(
+        costs, per_day["sku"] == costs["cost_sku"], "left"
+    )
+    return out.select(
+        "order_date",
+        "sku",
+        "product_family",
+        "unit_price",
+        F.col("n_items").cast("bigint"),
+        F.col("n_orders").cast("bigint"),
+        (F.col("n_items") * F.col("unit_price")).cast("bigint").alias("revenue"),
+        (F.col("n_items") * F.col("unit_supply_cost")).cast("bigint").alias("supply_cost"),
+    )
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer id found on orders, over the latest version of
+    every order: customer_name (one of the names the customers table holds,
+    NULL when it lacks the id), is_known_customer, n_orders, n_stores,
+    first_order_at, last_order_at and lifetime_total (cents)."""
+    orders = latest_orders(spark, folder).where(F.col("customer_id").isNotNull())
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_distinct("store_id").alias("n_stores"),
+        F.min("ordered_at").alias("first_order_at"),
+        F.max("ordered_at").alias("last_order_at"),
+        F.sum("order_total").alias("lifetime_total"),
+    )
+    names = (
+        read_raw(spark, folder, "raw_customers")
+        .groupBy(F.col("string_field_0").alias("known_id"))
+        .agg(F.min("string_field_1").alias("customer_name"))
+    )
+    out = per_customer.join(names, per_customer["customer_id"] == names["known_id"], "left")
+    return out.select(
+        "customer_id",
+        "customer_name",
+        F.col("known_id").isNotNull().alias("is_known_customer"),
+        F.col("n_orders").cast("bigint"),
+        F.col("n_stores").cast("bigint"),
+        "first_order_at",
+        "last_order_at",
+        F.col("lifetime_total").cast("bigint"),
+    )

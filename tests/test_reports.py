@@ -145,3 +145,37 @@ def test_daily_store_sales_totals(spark, folder, decoded):
     rows = dashboards.daily_store_sales(spark, folder).collect()
     assert sum(r.n_orders for r in rows) == len(dated)
     assert sum(r.order_total or 0 for r in rows) == sum(v[6] or 0 for v in dated)
+
+
+def _latest(rows, key_index=1):
+    latest = {}
+    for r in rows:
+        k = r[key_index]
+        if k is None:
+            continue
+        rest = (r[0],) + tuple(v for i, v in enumerate(r) if i not in (0, key_index))
+        if k not in latest or _null_least(rest) > _null_least(latest[k][0]):
+            latest[k] = (rest, r)
+    return {k: v[1] for k, v in latest.items()}
+
+
+def test_product_sales_and_customer_summary(spark, folder, decoded):
+    items, orders = decoded
+    latest_orders = _latest(orders)
+    latest_items = _latest(items)
+    day_of = {k: r[4].date() for k, r in latest_orders.items() if r[4] is not None}
+    want = collections.Counter()
+    for r in latest_items.values():
+        if r[2] is not None and r[3] is not None and r[2] in day_of:
+            want[(day_of[r[2]], r[3])] += 1
+    got = {(r.order_date, r.sku): r.n_items for r in dashboards.daily_product_sales(spark, folder).collect()}
+    assert got == dict(want)
+    per_customer = collections.defaultdict(list)
+    for r in latest_orders.values():
+        if r[2] is not None:
+            per_customer[r[2]].append(r)
+    got = {r.customer_id: r for r in dashboards.customer_order_summary(spark, folder).collect()}
+    assert set(got) == set(per_customer)
+    for cid, rs in per_customer.items():
+        assert got[cid].n_orders == len(rs)
+        assert got[cid].lifetime_total == (sum(r[7] for r in rs if r[7] is not None) if any(r[7] is not None for r in rs) else None)
