@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 from larder.operators.merge import collapse_versions, latest_by_key
 from larder.plans.staging import ITEM_COLUMNS, ORDER_COLUMNS, stage_items, stage_orders
-from larder.sources.raw import read_raw
+from larder.sources.raw import read_messages, read_raw
 
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order id, the latest message winning."""
     cols = ["id"] + [c for c in ORDER_COLUMNS if c != "id"]
-    return latest_by_key(stage_orders(read_raw(spark, folder, "raw_order_messages")), "id", "pubsub_event_timestamp", cols)
+    return latest_by_key(stage_orders(read_messages(spark, folder, "raw_order_messages")), "id", "pubsub_event_timestamp", cols)
 
 
 def latest_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item id, the latest message winning."""
     cols = ["id"] + [c for c in ITEM_COLUMNS if c != "id"]
-    return latest_by_key(stage_items(read_raw(spark, folder, "raw_item_messages")), "id", "pubsub_event_timestamp", cols)
+    return latest_by_key(stage_items(read_messages(spark, folder, "raw_item_messages")), "id", "pubsub_event_timestamp", cols)
 
 
 def items_per_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from larder.plans.staging import (
     stage_items,
     stage_orders,
 )
-from larder.sources.raw import read_raw
+from larder.sources.raw import read_messages, read_raw
 from larder.sources.tables import materialize_table, materialize_view, remove_own_folder
 from larder.streaming.jobs import merge_into_table
 
@@ -51,12 +51,12 @@ def store(df: DataFrame, db: str, table: str, lake: Lake | None = None) -> DataF
 
 def build_staged_items(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Decode every archived item envelope and store the staged items table."""
-    return store(stage_items(read_raw(spark, folder, "raw_item_messages")), STAGING_DB, STAGED_ITEMS, lake)
+    return store(stage_items(read_messages(spark, folder, "raw_item_messages")), STAGING_DB, STAGED_ITEMS, lake)
 
 
 def build_staged_orders(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Decode every archived order envelope and store the staged orders table."""
-    return store(stage_orders(read_raw(spark, folder, "raw_order_messages")), STAGING_DB, STAGED_ORDERS, lake)
+    return store(stage_orders(read_messages(spark, folder, "raw_order_messages")), STAGING_DB, STAGED_ORDERS, lake)
 
 
 def build_staged_customers(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
@@ -85,14 +85,14 @@ def _merge(spark: SparkSession, rows: DataFrame, table: str, columns: tuple, lak
 def merge_staged_items(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Upsert decoded item messages into the merged items table by item id;
     the latest message for an id wins."""
-    rows = stage_items(read_raw(spark, folder, "raw_item_messages"))
+    rows = stage_items(read_messages(spark, folder, "raw_item_messages"))
     return _merge(spark, rows, MERGED_ITEMS, ITEM_COLUMNS, lake)
 
 
 def merge_staged_orders(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Upsert decoded order messages into the merged orders table by order id;
     the latest message for an id wins."""
-    rows = stage_orders(read_raw(spark, folder, "raw_order_messages"))
+    rows = stage_orders(read_messages(spark, folder, "raw_order_messages"))
     return _merge(spark, rows, MERGED_ORDERS, ORDER_COLUMNS, lake)
 
 
@@ -123,7 +123,7 @@ def quarantine_item_messages(spark: SparkSession, folder: str, lake: Lake | None
     """Store item envelopes that cannot be staged, with a reason, in the
     quarantine table and the others in the staged items table; returns the
     quarantined rows."""
-    classified = classify_items(read_raw(spark, folder, "raw_item_messages"))
+    classified = classify_items(read_messages(spark, folder, "raw_item_messages"))
     return split_quarantine(classified, ITEM_COLUMNS, STAGED_ITEMS, "items", lake)
 
 
@@ -131,7 +131,7 @@ def quarantine_order_messages(spark: SparkSession, folder: str, lake: Lake | Non
     """Store order envelopes that cannot be staged cleanly, with a reason, in
     the quarantine table and the others in the staged orders table; returns
     the quarantined rows."""
-    classified = classify_orders(read_raw(spark, folder, "raw_order_messages"))
+    classified = classify_orders(read_messages(spark, folder, "raw_order_messages"))
     return split_quarantine(classified, ORDER_COLUMNS, STAGED_ORDERS, "orders", lake)
 
 

@@ -31,15 +31,15 @@ from larder.plans.staging import (
     stage_items,
     stage_orders,
 )
-from larder.sources.raw import read_all_raw, read_raw
+from larder.sources.raw import read_all_raw, read_messages, read_raw
 
 
 def _items(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_items(read_raw(spark, folder, "raw_item_messages"))
+    return stage_items(read_messages(spark, folder, "raw_item_messages"))
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_orders(read_raw(spark, folder, "raw_order_messages"))
+    return stage_orders(read_messages(spark, folder, "raw_order_messages"))
 
 
 def _customers(spark: SparkSession, folder: str) -> DataFrame:
