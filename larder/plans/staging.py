@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.relational import cte_select_all, filter_equals, literal_rows, union_all
 from larder.functions.messages import (
     ITEM_FIELDS,
     ORDER_FIELDS,
@@ -97,16 +98,17 @@ def order_bad_value() -> Column:
 
 
 def first_model(spark: SparkSession) -> DataFrame:
-    """Starter model: two constant rows, ``1`` and NULL, as ``id BIGINT``."""
-    return spark.sql(
-        "WITH source_data AS (SELECT 1 AS id UNION ALL SELECT NULL AS id) "
-        "SELECT CAST(id AS BIGINT) AS id FROM source_data"
+    """Starter model: two constant rows, ``1`` and NULL, as ``id BIGINT``.
+    Its NULL row is kept (no not-NULL filter), so a not_null check on it
+    fails by one row."""
+    return cte_select_all(
+        union_all(literal_rows(spark, "id bigint", {"id": 1}), literal_rows(spark, "id bigint", {"id": None}))
     )
 
 
 def second_model(first: DataFrame) -> DataFrame:
     """Starter model over the first: keeps the row with id 1."""
-    return first.where(F.col("id") == 1)
+    return filter_equals(first, "id", 1)
 
 
 # The staged customers stated in SQL over the raw export, for tests.
