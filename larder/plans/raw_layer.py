@@ -8,6 +8,7 @@ its rows twice. Each load reads its source once and counts rows as it writes.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,10 +117,13 @@ def sync_raw_layer(
 ) -> DataFrame:
     """Append each source to its raw table and report rows appended per table.
 
-    Sources load independently, each as its own Spark job; the report is one
-    small row per table.
+    Sources load independently: each is its own Spark job, and the jobs are
+    submitted together so the cluster runs them side by side. The report is
+    one small row per table.
     """
-    counts = [(s.table, load_source(spark, s, lake)) for s in sources]
+    sources = list(sources)
+    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
+        counts = list(pool.map(lambda s: (s.table, load_source(spark, s, lake)), sources))
     return spark.createDataFrame(counts, _REPORT)
 
 

@@ -216,6 +216,29 @@ def orphan_supply_skus(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Arrival delays ---------------------------------------------------------------
+
+
+def late_order_messages(spark: SparkSession, folder: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per order day (UTC): order messages, how many were published more than
+    ``late_after_seconds`` after the order time, how many before it, and the
+    largest and 99th-percentile (approximate) delay in seconds.
+
+    Every message counts, repeats included, since each arrival is one event
+    for the stream; messages with no readable order time are left out.
+    """
+    orders = _orders(spark, folder).where(F.col("ordered_at").isNotNull())
+    delay = F.unix_millis("pubsub_event_timestamp") / 1000 - F.unix_seconds("ordered_at")
+    timed = orders.select(F.to_date("ordered_at").alias("order_date"), delay.alias("delay"))
+    return timed.groupBy("order_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_messages"),
+        F.count_if(F.col("delay") > late_after_seconds).cast("bigint").alias("n_late"),
+        F.count_if(F.col("delay") < 0).cast("bigint").alias("n_before_order"),
+        F.max("delay").cast("double").alias("max_delay_seconds"),
+        F.percentile_approx("delay", 0.99, 1000).cast("double").alias("p99_delay_seconds"),
+    )
+
+
 # Profiles and quick looks ---------------------------------------------------
 
 

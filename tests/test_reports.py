@@ -179,3 +179,49 @@ def test_product_sales_and_customer_summary(spark, folder, decoded):
     for cid, rs in per_customer.items():
         assert got[cid].n_orders == len(rs)
         assert got[cid].lifetime_total == (sum(r[7] for r in rs if r[7] is not None) if any(r[7] is not None for r in rs) else None)
+
+
+def _item_reason(message):
+    try:
+        bytes(message).decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    from helpers import field_text, parse_payload
+
+    record = parse_payload(message)
+    if record is None:
+        return "not_a_record"
+    if field_text(record, "id") is None:
+        return "missing_id"
+    return None
+
+
+def test_item_quarantine_matches_python(spark, folder, decoded):
+    from larder.operators.quarantine import classify_items, quarantined, usable
+    from larder.plans.staging import ITEM_COLUMNS
+
+    raw = read_raw(spark, folder, "raw_item_messages")
+    classified = classify_items(raw)
+    want = [(bytes(m), t, _item_reason(m)) for m, t in raw.collect()]
+    assert bag(quarantined(classified).collect()) == bag(w for w in want if w[2] is not None)
+    items, _ = decoded
+    kept = [staged_item(m, t) for m, t, reason in want if reason is None]
+    assert bag(usable(classified, ITEM_COLUMNS).collect()) == bag(kept)
+
+
+def test_late_order_messages(spark, folder, decoded):
+    _, orders = decoded
+    want = collections.Counter()
+    late = collections.Counter()
+    early = collections.Counter()
+    for r in orders:
+        if r[4] is None:
+            continue
+        d = (r[0] - r[4]).total_seconds()
+        want[r[4].date()] += 1
+        late[r[4].date()] += d > 3600
+        early[r[4].date()] += d < 0
+    got = {r.order_date: r for r in reports.late_order_messages(spark, folder).collect()}
+    assert {k: v.n_messages for k, v in got.items()} == dict(want)
+    assert {k: v.n_late for k, v in got.items()} == {k: late[k] for k in want}
+    assert {k: v.n_before_order for k, v in got.items()} == {k: early[k] for k in want}
