@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.messages import ITEM_FIELDS, ORDER_FIELDS, decoded_fields
-from larder.plans.staging import _order_columns, order_bad_value, stage_items_columns, typed_order_fields
+from larder.plans.staging import order_columns, order_bad_value, stage_items_columns, typed_order_fields
 
 NOT_UTF8, NOT_A_RECORD, MISSING_ID, BAD_VALUE = "not_utf8", "not_a_record", "missing_id", "bad_value"
 
@@ -37,7 +37,7 @@ def classify_orders(envelopes: DataFrame) -> DataFrame:
         decoded_fields(envelopes, ORDER_FIELDS, strict=False, keep=("message", "timestamp"))
     )
     reason = _base_reason().when(order_bad_value(), F.lit(BAD_VALUE))
-    return d.select("message", "timestamp", reason.alias("reason"), *_order_columns())
+    return d.select("message", "timestamp", reason.alias("reason"), *order_columns())
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

@@ -56,14 +56,17 @@ def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     avg_order_total. Orders with no readable ``ordered_at`` have no day and
     are left out.
     """
+    # The latest orders come out of an aggregate by order id, so joining the
+    # per-order item counts first reuses that partitioning; the customer join
+    # then shuffles the orders once, by customer id.
     orders = latest_orders(spark, folder).where(F.col("ordered_at").isNotNull())
+    orders = orders.join(items_per_order(spark, folder), orders["id"] == F.col("order_id"), "left")
     customers = (
         read_raw(spark, folder, "raw_customers")
         .select(F.col("string_field_0").alias("known_customer"))
         .distinct()
     )
-    orders = orders.join(customers, orders["customer_id"] == customers["known_customer"], "left")
-    per_order = orders.join(items_per_order(spark, folder), orders["id"] == F.col("order_id"), "left")
+    per_order = orders.join(customers, orders["customer_id"] == customers["known_customer"], "left")
     daily = per_order.groupBy(
         F.to_date("ordered_at").alias("order_date"), F.col("store_id")
     ).agg(

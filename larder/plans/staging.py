@@ -67,7 +67,8 @@ def typed_order_fields(d: DataFrame) -> DataFrame:
     )
 
 
-def _order_columns() -> list[Column]:
+def order_columns() -> list[Column]:
+    """Staged order columns over rows typed by ``typed_order_fields``."""
     return [
         epoch_millis_to_timestamp("timestamp").alias("pubsub_event_timestamp"),
         F.col("_s_id").alias("id"),
@@ -85,7 +86,7 @@ def stage_orders(envelopes: DataFrame, strict: bool = True) -> DataFrame:
     Values that do not parse are NULL.
     """
     d = decoded_fields(envelopes, ORDER_FIELDS, strict=strict, keep=("timestamp",))
-    return typed_order_fields(d).select(*_order_columns())
+    return typed_order_fields(d).select(*order_columns())
 
 
 def order_bad_value() -> Column:
