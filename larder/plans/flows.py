@@ -88,17 +88,19 @@ def stage_message_stream(
     lake: Lake,
     max_files: int | None = None,
     trigger: str = AVAILABLE_NOW,
+    table: str | None = None,
 ):
     """Decode envelopes as they arrive and append them to the staged table of
-    the stream (items or orders)."""
+    the stream (items or orders), or to ``table``."""
     entity = _entity(entity)
-    name = f"{STAGING_DB}.{_STAGED_TABLE[entity]}_stream"
+    name = table or f"{STAGING_DB}.{_STAGED_TABLE[entity]}"
     return stage_stream(
         ingest_micro_batches(spark, envelope_dir, max_files),
         _DECODERS[entity],
         name,
         lake.checkpoint(f"stage_{entity}_stream"),
-        lake.table_location(name),
+        # Each streaming job owns its sink folder and commit log.
+        lake.table_location(name) + "/stream",
         trigger,
     )
 
@@ -109,15 +111,17 @@ def dedupe_item_stream(
     lake: Lake,
     max_files: int | None = None,
     trigger: str = AVAILABLE_NOW,
+    table: str | None = None,
 ):
-    """Stage the item stream keeping each distinct decoded row once."""
-    name = f"{STAGING_DB}.{STAGED_ITEMS}_distinct"
+    """Stage the item stream into the staged items table (or ``table``),
+    keeping each distinct decoded row once."""
+    name = table or f"{STAGING_DB}.{STAGED_ITEMS}"
     return dedupe_stream(
         ingest_micro_batches(spark, envelope_dir, max_files),
         stage_items,
         name,
         lake.checkpoint("dedupe_items_stream"),
-        lake.table_location(name),
+        lake.table_location(name) + "/distinct-stream",
         trigger,
     )
 
@@ -156,6 +160,6 @@ def incremental_load_items(spark: SparkSession, lake: Lake, trigger: str = AVAIL
         lake.archive("items"),
         raw,
         lake.checkpoint("incremental_load_items"),
-        lake.table_location(raw) + "_incremental",
+        lake.table_location(raw) + "/incremental",
         trigger,
     )

@@ -35,23 +35,23 @@ def test_archive_restart_and_stream_staging(spark, data_root, scratch):
     for _ in range(2):
         flows.archive_messages(spark, "items", f"{scratch}/in", lake, max_files=1)
     assert bag(scan_avro_glob(spark, lake.archive("items")).collect()) == bag(src.collect())
-    spark.sql("DROP TABLE IF EXISTS staging.base_raw_streaming__items_stream")
+    spark.sql("DROP TABLE IF EXISTS staging.base_raw_streaming__items")
     for _ in range(2):
         flows.stage_message_stream(spark, "items", f"{scratch}/in", lake, max_files=2)
     batch = stage_items(src)
-    assert bag(spark.table("staging.base_raw_streaming__items_stream").collect()) == bag(batch.collect())
+    assert bag(spark.table("staging.base_raw_streaming__items").collect()) == bag(batch.collect())
 
 
 def test_dedupe_and_merge_streams_equal_batch(spark, data_root, scratch):
     src = envelope_files(spark, data_root, f"{scratch}/in")
     lake = Lake(scratch)
-    spark.sql("DROP TABLE IF EXISTS staging.base_raw_streaming__items_distinct")
+    spark.sql("DROP TABLE IF EXISTS staging.base_raw_streaming__items")
     spark.sql("DROP TABLE IF EXISTS merged.items")
     for _ in range(2):
         flows.dedupe_item_stream(spark, f"{scratch}/in", lake, max_files=1)
         flows.merge_item_stream(spark, f"{scratch}/in", lake, max_files=1)
     batch = stage_items(src)
-    assert bag(spark.table("staging.base_raw_streaming__items_distinct").collect()) == bag(batch.distinct().collect())
+    assert bag(spark.table("staging.base_raw_streaming__items").collect()) == bag(batch.distinct().collect())
     cols = ["id", "order_id", "sku", "pubsub_event_timestamp"]
     want = latest_by_key(batch, "id", "pubsub_event_timestamp", cols)
     assert bag(spark.table("merged.items").collect()) == bag(want.collect())
@@ -79,8 +79,8 @@ def test_dedupe_stream_with_a_hot_group_of_copies(spark, scratch):
     empty = [(bytearray(b""), 9)] * 10
     df = spark.createDataFrame(hot + others + empty, "message binary, timestamp bigint")
     df.repartition(3).write.parquet(f"{scratch}/in")
-    spark.sql("DROP TABLE IF EXISTS staging.base_raw_streaming__items_distinct")
+    spark.sql("DROP TABLE IF EXISTS staging.base_raw_streaming__items")
     flows.dedupe_item_stream(spark, f"{scratch}/in", Lake(scratch), max_files=1)
-    got = spark.table("staging.base_raw_streaming__items_distinct")
+    got = spark.table("staging.base_raw_streaming__items")
     assert bag(got.collect()) == bag(stage_items(df).distinct().collect())
     assert got.count() == 1 + 5 + 1
