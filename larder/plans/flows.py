@@ -160,6 +160,7 @@ def incremental_load_items(spark: SparkSession, lake: Lake, trigger: str = AVAIL
         lake.archive("items"),
         raw,
         lake.checkpoint("incremental_load_items"),
-        lake.table_location(raw) + "/incremental",
+        # A sibling of the batch-loaded table's folder, never inside it.
+        lake.table_location(raw) + "_incremental",
         trigger,
     )
