@@ -121,9 +121,16 @@ def sync_raw_layer(
     submitted together so the cluster runs them side by side. The report is
     one small row per table.
     """
-    sources = list(sources)
-    with ThreadPoolExecutor(max_workers=max(1, len(sources))) as pool:
-        counts = list(pool.map(lambda s: (s.table, load_source(spark, s, lake)), sources))
+    by_table: dict[str, list[RawSource]] = {}
+    for source in sources:
+        by_table.setdefault(source.table, []).append(source)
+
+    def load_all(group: list[RawSource]) -> tuple[str, int]:
+        # Sources of one table append one after the other.
+        return group[0].table, sum(load_source(spark, s, lake) for s in group)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(by_table))) as pool:
+        counts = list(pool.map(load_all, by_table.values()))
     return spark.createDataFrame(counts, _REPORT)
 
 

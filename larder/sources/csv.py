@@ -7,6 +7,8 @@ empty field, and writes instants as ISO text in UTC.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -138,6 +140,6 @@ def land_snapshot(
     """
     df = scan_csv_strings(spark, src, fill_empty=False, multi_line=multi_line)
     df.write.format("noop").mode("overwrite").save()
-    landed = Observation("landed")
+    landed = Observation(f"landed_{uuid.uuid4().hex}")
     write_csv(df.observe(landed, F.count(F.lit(1)).alias("n_rows")), dest)
     return int(landed.get["n_rows"])

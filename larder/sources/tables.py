@@ -82,7 +82,7 @@ def append_table(df: DataFrame, name: str, location: str | None = None) -> int:
         want = [(f.name, f.dataType) for f in target.fields]
         if got != want:
             raise SchemaMismatch(f"{name}: rows {got} do not fit table {want}")
-    seen = Observation(f"append_{name}")
+    seen = Observation(f"append_{name}_{uuid.uuid4().hex}")
     writer = df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("append").format("parquet")
     if location and not table_exists(spark, name):
         writer = writer.option("path", location)
