@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.lake import Lake
@@ -13,6 +15,7 @@ from larder.sources.csv import (
     scan_csv_inferred,
     scan_csv_positional,
     scan_csv_strings,
+    write_csv,
 )
 from larder.sources.tables import SchemaMismatch, drop_table_entry, materialize_table, materialize_view
 
@@ -159,3 +162,24 @@ def test_build_raw_layer_lands_and_loads_everything(spark, scratch):
     }
     assert dict(spark.table("raw_batch.supplies").dtypes)["perishable"] == "boolean"
     assert spark.table("raw_batch.customers").columns == ["string_field_0", "string_field_1"]
+
+
+# Field text without line breaks (a landed snapshot is read line by line).
+_field = st.one_of(
+    st.none(),
+    st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=20),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(_field, _field), min_size=1, max_size=6))
+def test_land_then_read_round_trip(spark, rows):
+    import tempfile
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{run}/src.csv"
+    write_csv(spark.createDataFrame(rows, "id string, name string").coalesce(1), src)
+    dest = Lake(run).landing("customers")
+    assert land_snapshot(spark, src, dest) == len(rows)
+    got = sorted(tuple(r) for r in scan_csv_strings(spark, dest).collect())
+    assert got == sorted(tuple("" if v is None else v for v in r) for r in rows)
