@@ -292,7 +292,7 @@ def encode_item_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL ---------------------------------------------------------------
+# Expected results in SQL ---------------------------------------------------------
 # The same results stated in SQL over the raw tables, each registered as a view
 # under its export name; tests compare the reports with them.
 

@@ -1,5 +1,5 @@
 """Shared helpers: bag comparison, DuckDB over the raw exports, and a plain
-Python decoder of message payloads used as the brute-force reference."""
+Python decoder of message payloads that tests use as a brute-force check."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports over the raw exports, against SQL or a plain Python reference,
+"""Reports over the raw exports, against SQL or a plain Python version,
 on the small tables and on the copy with NULLs and repeated keys."""
 
 import collections
