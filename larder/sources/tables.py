@@ -28,23 +28,63 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def materialize_table(df: DataFrame, name: str, location: str) -> DataFrame:
+def _bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    info = {r.col_name: r.data_type for r in rows}
+    if "Num Buckets" not in info:
+        return None
+    cols = [c.strip(" `") for c in info["Bucket Columns"].strip("[]").split(",")]
+    return int(info["Num Buckets"]), cols
+
+
+def materialize_table(
+    df: DataFrame,
+    name: str,
+    location: str,
+    bucket_by: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
     """Store a model's result as a table, replacing it in full on each run.
 
     Each run writes a new version folder below ``location`` and then points
     the table at it, so readers see the old rows or the new rows, never a
     mix, and a model may even read the table it replaces.
+
+    With ``bucket_by`` the table is stored in ``buckets`` hash buckets of that
+    column, so a later join or aggregate on it (such as the next upsert) reads
+    it already partitioned and shuffles only the other side.
     """
     spark = df.sparkSession
     ensure_database(spark, name)
     path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    if table_exists(spark, name) and spark.table(name).schema == df.schema:
+    exists = table_exists(spark, name)
+    if bucket_by is None:
+        df.write.mode("errorifexists").parquet(path)
+        if exists and spark.table(name).schema == df.schema and _bucket_spec(spark, name) is None:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        return spark.table(name)
+    db, table = name.rsplit(".", 1) if "." in name else ("default", name)
+    version = f"{db}.{table}__v_{uuid.uuid4().hex}"
+    (
+        df.write.mode("errorifexists")
+        .format("parquet")
+        .bucketBy(buckets, bucket_by)
+        .sortBy(bucket_by)
+        .option("path", path)
+        .saveAsTable(version)
+    )
+    same = exists and spark.table(name).schema == df.schema and _bucket_spec(spark, name) == (buckets, [bucket_by])
+    if same:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"DROP TABLE {version}")
         spark.catalog.refreshTable(name)
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {version} RENAME TO {name}")
     return spark.table(name)
 
 

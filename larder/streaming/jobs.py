@@ -175,6 +175,7 @@ def merge_into_table(
     time_col: str,
     columns: Sequence[str],
     location: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert ``incoming`` into ``table`` by key, latest version winning; new
     keys are inserted, changed keys updated, and the same input again changes
@@ -182,11 +183,15 @@ def merge_into_table(
 
     The merged rows are written as a new version of the table (see
     ``materialize_table``), since a Parquet table cannot be rewritten in place
-    while it is read.
+    while it is read. Versions are stored in ``buckets`` hash buckets of the
+    key (the session's shuffle partitions by default), so the next merge
+    reads the current table already partitioned by key and shuffles only the
+    incoming rows.
     """
     current = spark.table(table) if table_exists(spark, table) else None
     merged = upsert_latest(current, incoming, key, time_col, list(columns))
-    return materialize_table(merged, table, location)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return materialize_table(merged, table, location, bucket_by=key, buckets=buckets)
 
 
 def incremental_load_archive(

@@ -46,3 +46,19 @@ def test_latest_by_key_uses_no_window(spark):
     p = plan(latest_by_key(df, "id", "ts", ["id", "ts", "v"]))
     assert "Window" not in p
     assert "partial_max" in p
+
+
+def test_upsert_reads_the_current_table_bucketed(spark, scratch):
+    from larder.operators.merge import upsert_latest
+    from larder.streaming.jobs import merge_into_table
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame([(str(i), i % 5, "x") for i in range(50)], "id string, ts bigint, v string")
+        merge_into_table(spark, df, "merged.bucket_test", "id", "ts", ["id", "ts", "v"], f"{scratch}/t")
+        merged = upsert_latest(spark.table("merged.bucket_test"), df, "id", "ts", ["id", "ts", "v"])
+        p = plan(merged)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in p
+    assert p.count("Exchange hashpartitioning") == 1
