@@ -216,6 +216,24 @@ def orphan_supply_skus(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (customer id, name) pair for ids seen with more than one
+    non-NULL name across the appended snapshots, with n_names, the number of
+    distinct names of the id. One row per pair, so no id's names are
+    gathered into a list."""
+    names = (
+        _customers(spark, folder)
+        .where(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull())
+        .distinct()
+    )
+    changed = (
+        names.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_names"))
+        .where(F.col("n_names") > 1)
+    )
+    return names.join(changed, "customer_id")
+
+
 # Arrival delays ---------------------------------------------------------------
 
 
@@ -302,6 +320,17 @@ FROM raw_customers WHERE string_field_0 IS NOT NULL
 GROUP BY string_field_0 HAVING count(*) > 1
 """
 
+CUSTOMER_NAME_CHANGES_SQL = """
+WITH names AS (
+    SELECT DISTINCT string_field_0 AS customer_id, string_field_1 AS customer_name
+    FROM raw_customers WHERE string_field_0 IS NOT NULL AND string_field_1 IS NOT NULL
+)
+SELECT n.customer_id, n.customer_name, c.n_names
+FROM names n
+JOIN (SELECT customer_id, count(*) AS n_names FROM names GROUP BY customer_id HAVING count(*) > 1) c
+  ON n.customer_id = c.customer_id
+"""
+
 UNIQUE_PRODUCT_SKUS_SQL = """
 SELECT sku, count(*) AS n_rows FROM raw_products WHERE sku IS NOT NULL
 GROUP BY sku HAVING count(*) > 1

@@ -28,6 +28,7 @@ SQL_REPORTS = {
     "raw_layer_shape": reports.RAW_LAYER_SHAPE_SQL,
     "profile_raw_columns": reports.PROFILE_RAW_COLUMNS_SQL,
     "check_report_raw_layer": reports.CHECK_REPORT_RAW_LAYER_SQL,
+    "customer_name_changes": reports.CUSTOMER_NAME_CHANGES_SQL,
 }
 
 
