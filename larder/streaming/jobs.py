@@ -129,18 +129,19 @@ def dedupe_stream(
     many times then reaches the stateful step about once per batch instead
     of once per copy.
     """
+    def drop_batch_duplicates(batches):
+        # Nested, so it ships to the Python workers by value and needs no
+        # import of this package there.
+        for pdf in batches:
+            yield pdf.drop_duplicates()
+
     decoded = decode(stream)
-    local = decoded.mapInPandas(_drop_batch_duplicates, decoded.schema)
+    local = decoded.mapInPandas(drop_batch_duplicates, decoded.schema)
     return append_stream_to_table(
         local.dropDuplicates(decoded.columns), table, checkpoint, location, trigger
     )
 
 
-def _drop_batch_duplicates(batches):
-    for pdf in batches:
-        yield pdf.drop_duplicates()
-
-
 def merge_stream(
     stream: DataFrame,
     decode: Callable[[DataFrame], DataFrame],
