@@ -154,12 +154,21 @@ def merge_item_stream(
 def incremental_load_items(spark: SparkSession, lake: Lake, trigger: str = AVAILABLE_NOW):
     """Append to the raw items table only the archive files not loaded
     before."""
-    raw = RAW_TABLE_OF["items"]
+    return incremental_load_stream_archive(spark, "items", lake, trigger)
+
+
+def incremental_load_stream_archive(
+    spark: SparkSession, entity: str, lake: Lake, trigger: str = AVAILABLE_NOW
+):
+    """Append to the raw table of a stream (items or orders) only the archive
+    files not loaded before."""
+    entity = _entity(entity)
+    raw = RAW_TABLE_OF[entity]
     return incremental_load_archive(
         spark,
-        lake.archive("items"),
+        lake.archive(entity),
         raw,
-        lake.checkpoint("incremental_load_items"),
+        lake.checkpoint(f"incremental_load_{entity}"),
         # A sibling of the batch-loaded table's folder, never inside it.
         lake.table_location(raw) + "_incremental",
         trigger,
