@@ -124,12 +124,9 @@ def parse_record(json_text: Column, fields: Sequence[str], as_variant: bool = Fa
 
 def is_record(text: Column, parsed: Column) -> Column:
     """True when the text is one whole JSON object or dict literal."""
-    return (
-        text.isNotNull()
-        & parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & F.btrim(text, F.lit(" \t\r\n")).endswith("}")
-    )
+    # Only text that does not end in "}" is trimmed before the test.
+    closed = text.endswith("}") | F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+    return text.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull() & closed
 
 
 def _is_container(json_text: Column, field: str) -> Column:
