@@ -183,3 +183,25 @@ def test_land_then_read_round_trip(spark, rows):
     assert land_snapshot(spark, src, dest) == len(rows)
     got = sorted(tuple(r) for r in scan_csv_strings(spark, dest).collect())
     assert got == sorted(tuple("" if v is None else v for v in r) for r in rows)
+
+
+def test_sync_rerun_appends_everything_again(spark, scratch):
+    from larder.plans.raw_layer import lake_sources, sync_raw_layer
+
+    lake = Lake(f"{scratch}/lake")
+    for table in ("raw_batch.customers", "raw_batch.products", "raw_batch.stores", "raw_batch.supplies",
+                  "raw_streaming.items", "raw_streaming.orders"):
+        drop_table_entry(spark, table)
+    # Made-up landed snapshots and archives.
+    write(lake.landing("customers") + "/part-0.csv", "id,name\r\nc1,Ann\r\n")
+    write(lake.landing("products") + "/part-0.csv", PRODUCTS)
+    write(lake.landing("stores") + "/part-0.csv", "id,name,opened_at,tax_rate\r\ns1,Main,2016-09-01T00:00:00,0.04\r\n")
+    write(lake.landing("supplies") + "/part-0.csv", "id,name,cost,perishable,sku\r\nSUP-1,bun,12,False,JAF-001\r\n")
+    env = spark.createDataFrame([(bytearray(b"{'id': 'x'}"), 1)], "message binary, timestamp bigint")
+    write_avro(env, lake.archive("items"))
+    write_avro(env, lake.archive("orders"))
+    first = {r.table_name: r.rows_loaded for r in sync_raw_layer(spark, lake_sources(lake), lake).collect()}
+    second = {r.table_name: r.rows_loaded for r in sync_raw_layer(spark, lake_sources(lake), lake).collect()}
+    assert first == second
+    for table, n in first.items():
+        assert spark.table(table).count() == 2 * n
