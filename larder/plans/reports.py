@@ -23,6 +23,7 @@ from larder.operators.profile import (
     table_shape,
 )
 from larder.operators.relational import preview
+from larder.plans.dashboards import latest_orders
 from larder.plans.staging import (
     STAGED_CUSTOMERS,
     STAGED_ITEMS,
@@ -234,6 +235,37 @@ def customer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return names.join(changed, "customer_id")
 
 
+def orders_before_store_opening(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores with orders placed before the store's opening time: store_id,
+    opened_at, n_orders (latest order versions) and first_order_at. A store
+    seen with several opening times is judged by its earliest."""
+    stores = (
+        read_raw(spark, folder, "raw_stores")
+        .where(F.col("id").isNotNull() & F.col("opened_at").isNotNull())
+        .groupBy(F.col("id").alias("store_id"))
+        .agg(F.min("opened_at").alias("opened_at"))
+    )
+    orders = latest_orders(spark, folder).where(F.col("store_id").isNotNull() & F.col("ordered_at").isNotNull())
+    early = orders.join(stores, "store_id").where(F.col("ordered_at") < F.col("opened_at"))
+    return early.groupBy("store_id", "opened_at").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_orders"),
+        F.min("ordered_at").alias("first_order_at"),
+    )
+
+
+def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest order versions whose order_total is not subtotal plus tax_paid
+    (all three present): id, subtotal, tax_paid, order_total and the
+    difference in cents."""
+    orders = latest_orders(spark, folder).where(
+        F.col("subtotal").isNotNull() & F.col("tax_paid").isNotNull() & F.col("order_total").isNotNull()
+    )
+    diff = F.col("order_total") - F.col("subtotal") - F.col("tax_paid")
+    return orders.where(diff != 0).select(
+        "id", "subtotal", "tax_paid", "order_total", diff.alias("difference")
+    )
+
+
 # Arrival delays ---------------------------------------------------------------
 
 

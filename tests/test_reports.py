@@ -226,3 +226,25 @@ def test_late_order_messages(spark, folder, decoded):
     assert {k: v.n_messages for k, v in got.items()} == dict(want)
     assert {k: v.n_late for k, v in got.items()} == {k: late[k] for k in want}
     assert {k: v.n_before_order for k, v in got.items()} == {k: early[k] for k in want}
+
+
+def test_store_opening_and_total_checks(spark, folder, decoded):
+    _, orders = decoded
+    latest = _latest(orders)
+    opened = {}
+    for r in read_raw(spark, folder, "raw_stores").collect():
+        if r.id is not None and r.opened_at is not None:
+            t = r.opened_at.replace(tzinfo=None) if r.opened_at.tzinfo else r.opened_at
+            opened[r.id] = min(opened.get(r.id, t), t)
+    want = collections.Counter(
+        r[3] for r in latest.values() if r[3] in opened and r[4] is not None and r[4] < opened[r[3]]
+    )
+    got = {r.store_id: r.n_orders for r in reports.orders_before_store_opening(spark, folder).collect()}
+    assert got == dict(want)
+    want = {
+        r[1]: r[7] - r[5] - r[6]
+        for r in latest.values()
+        if None not in (r[5], r[6], r[7]) and r[7] != r[5] + r[6]
+    }
+    got = {r.id: r.difference for r in reports.order_total_mismatches(spark, folder).collect()}
+    assert got == want
