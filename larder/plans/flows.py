@@ -17,6 +17,7 @@ from larder.plans.staging import (
     STAGED_CUSTOMERS,
     STAGED_ITEMS,
     STAGED_ORDERS,
+    merged_columns,
     stage_customers,
     stage_items,
     stage_orders,
@@ -135,9 +136,7 @@ def merge_item_stream(
 ):
     """Upsert the item stream into the merged items table by item id."""
     name = f"{MERGED_DB}.{MERGED_ITEMS}"
-    columns = ("id",) + tuple(c for c in ITEM_COLUMNS if c not in ("id", "pubsub_event_timestamp")) + (
-        "pubsub_event_timestamp",
-    )
+    columns = merged_columns(ITEM_COLUMNS)
     return merge_stream(
         ingest_micro_batches(spark, envelope_dir, max_files),
         stage_items,

@@ -22,6 +22,7 @@ from larder.plans.staging import (
     STAGED_ITEMS,
     STAGED_ORDERS,
     first_model,
+    merged_columns,
     stage_customers,
     stage_items,
     stage_orders,
@@ -72,13 +73,11 @@ def merge_staged_customers(spark: SparkSession, folder: str, lake: Lake | None =
 
 
 def _merge(spark: SparkSession, rows: DataFrame, table: str, columns: tuple, lake: Lake | None) -> DataFrame:
+    """Upsert staged rows into ``merged.<table>`` by id, latest message winning."""
     lake = lake or Lake.from_session(spark)
     name = _name(MERGED_DB, table)
-    out_cols = ("id",) + tuple(c for c in columns if c not in ("id", "pubsub_event_timestamp")) + (
-        "pubsub_event_timestamp",
-    )
     return merge_into_table(
-        spark, rows, name, "id", "pubsub_event_timestamp", out_cols, lake.table_location(name)
+        spark, rows, name, "id", "pubsub_event_timestamp", merged_columns(columns), lake.table_location(name)
     )
 
 

@@ -28,6 +28,13 @@ SECOND_MODEL = "my_second_dbt_model"
 
 ITEM_COLUMNS = ("pubsub_event_timestamp",) + ITEM_FIELDS
 ORDER_COLUMNS = ("pubsub_event_timestamp",) + ORDER_FIELDS
+
+
+def merged_columns(staged_columns: tuple[str, ...]) -> tuple[str, ...]:
+    """Column order of a merged table: the id, the payload fields, then the
+    event time of the winning message."""
+    fields = tuple(c for c in staged_columns if c not in ("id", "pubsub_event_timestamp"))
+    return ("id",) + fields + ("pubsub_event_timestamp",)
 _AMOUNTS = ("subtotal", "tax_paid", "order_total")
 
 
