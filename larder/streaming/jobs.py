@@ -129,6 +129,7 @@ def dedupe_stream(
     many times then reaches the stateful step about once per batch instead
     of once per copy.
     """
+
     def drop_batch_duplicates(batches):
         # Nested, so it ships to the Python workers by value and needs no
         # import of this package there.
@@ -158,7 +159,9 @@ def merge_stream(
 
     The merge is idempotent and ignores arrival order, so a micro-batch
     replayed after a restart leaves the table as it was, and a row arriving
-    late with an older time never replaces a newer one.
+    late with an older time never replaces a newer one. Each micro-batch
+    writes a new version of the table, so a longer trigger interval spreads
+    that cost over more rows.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
