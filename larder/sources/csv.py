@@ -130,16 +130,24 @@ def write_csv(df: DataFrame, dest: str, mode: str = "overwrite") -> None:
 
 
 def land_snapshot(
-    spark: SparkSession, src: str, dest: str, multi_line: bool = False
+    spark: SparkSession,
+    src: str,
+    dest: str,
+    multi_line: bool = False,
+    files: int | None = None,
 ) -> int:
     """Put the source snapshot's values at the landing path; return the rows.
 
     The source is parsed in full before anything is written, so an unreadable
     source fails the job and leaves the landed snapshot as it was. A rerun
-    replaces the landed snapshot rather than adding to it.
+    replaces the landed snapshot rather than adding to it. The landed
+    snapshot is a CSV folder written in parallel; ``files=1`` lands a single
+    file instead (one task writes it, so keep that for small snapshots).
     """
     df = scan_csv_strings(spark, src, fill_empty=False, multi_line=multi_line)
     df.write.format("noop").mode("overwrite").save()
+    if files is not None:
+        df = df.coalesce(files)
     landed = Observation(f"landed_{uuid.uuid4().hex}")
     write_csv(df.observe(landed, F.count(F.lit(1)).alias("n_rows")), dest)
     return int(landed.get["n_rows"])
