@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from larder.session import checkpoint_dir
+
 # Session setting that names the lake root; without it the lake lives in the
 # shared checkpoint folder, or else in the warehouse folder.
 LAKE_ROOT_CONF = "larder.lake.root"
@@ -31,9 +33,7 @@ class Lake:
         warehouse folder."""
         root = spark.conf.get(LAKE_ROOT_CONF, None)
         if not root:
-            shared = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-                "spark.sql.warehouse.dir"
-            )
+            shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
             root = shared.rstrip("/") + "/lake"
         return cls(root)
 
