@@ -1,0 +1 @@
+"""Column expressions: envelope decoding and encoding, text and time conversions."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: bounded ingest, archiving, staging, deduplication, upserts and incremental loads."""
