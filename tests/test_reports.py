@@ -248,3 +248,10 @@ def test_store_opening_and_total_checks(spark, folder, decoded):
     }
     got = {r.id: r.difference for r in reports.order_total_mismatches(spark, folder).collect()}
     assert got == want
+
+
+def test_encode_round_trip_on_the_tables(spark, folder):
+    raw = read_raw(spark, folder, "raw_item_messages")
+    encoded = reports.encode_item_messages(spark, folder)
+    assert bag(stage_items(encoded).collect()) == bag(stage_items(raw).collect())
+    assert bag(encoded.select("timestamp").collect()) == bag(raw.select("timestamp").collect())
