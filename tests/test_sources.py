@@ -213,3 +213,11 @@ def test_land_as_one_file(spark, scratch):
     parts = [f for f in os.listdir(dest) if f.endswith(".csv")]
     assert len(parts) == 1
     assert scan_csv_strings(spark, dest).count() == 3
+
+
+def test_empty_source_fails_before_landing(spark, scratch):
+    dest = Lake(scratch).landing("stores")
+    land_snapshot(spark, write(f"{scratch}/ok.csv", "id,name\r\ns1,Main\r\n"), dest)
+    with pytest.raises(Exception):
+        land_snapshot(spark, write(f"{scratch}/empty.csv", ""), dest)
+    assert [tuple(r) for r in scan_csv_strings(spark, dest).collect()] == [("s1", "Main")]
