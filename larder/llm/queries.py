@@ -17,6 +17,7 @@ from larder.llm import (
     mixing,
     phrase_index,
     sharding,
+    similar_documents,
     toxic_spans,
 )
 from larder.llm.work import NO_ID
@@ -103,3 +104,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def predict_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, by its bytes."""
     return language_cnn.predict_language(table(spark, folder, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles
+    with another member."""
+    return similar_documents.link_similar_documents(table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id"
+    )
