@@ -16,6 +16,7 @@ from larder.llm import (
     line_dedup,
     mixing,
     phrase_index,
+    repeated_passages,
     sharding,
     similar_documents,
     toxic_spans,
@@ -112,3 +113,10 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents.link_similar_documents(table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", "component_id"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each text without any passage of 200 bytes that occurs
+    more than once."""
+    found = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), 200, keep_first=False)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
