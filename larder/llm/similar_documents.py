@@ -137,13 +137,14 @@ def link_sets(tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarra
 def link_similar_documents(
     docs: DataFrame, percent: int = 85, size: int = 4, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """``id_key, text_key`` (see ``with_keys``), ``doc_id, n_shingles`` and
-    ``component_id``, one row per input row.
+    """``id_key, text_key`` (see ``with_keys``), ``component_key, doc_id,
+    n_shingles`` and ``component_id``, one row per input row.
 
     Documents link when the shingles of ``size`` words they share make up at least
     ``percent`` of all they have together, for ``percent`` of 85 or more.
-    ``component_id`` is the smallest id that links reach. Texts without words link
-    with nothing. Rows without an id take part, but give no component its name.
+    Linked documents share a ``component_key``; ``component_id`` is the smallest id
+    that links reach. Texts without words link with nothing. Rows without an id
+    take part, but give no component its name.
 
     A family of more than ``block_sets`` different sets is cut into blocks, and
     every two blocks are compared in a task of their own.
@@ -201,7 +202,15 @@ def link_similar_documents(
     return grouped.join(names, "root", "left").select(
         "id_key",
         "text_key",
+        F.col("root").alias("component_key"),
         doc_id.alias("doc_id"),
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(doc_id).alias("component_id"),
     )
+
+
+def first_of_each_component(linked: DataFrame) -> DataFrame:
+    """``id_key, text_key`` of one row per component, the one with the smallest id,
+    and of every row without words."""
+    first = linked.where("n_shingles > 0").groupBy("component_key").agg(F.min(F.struct("id_key", "text_key")).alias("first"))
+    return first.select("first.*").union(linked.where("n_shingles = 0").select("id_key", "text_key"))

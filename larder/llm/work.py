@@ -51,6 +51,23 @@ def with_keys(docs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Join results keyed by ``id_key`` and ``text_key`` back to their documents.
+
+    Returns the whole documents in a struct ``row``, so that no column names
+    clash, and the columns of ``found``. Documents without a result are left out.
+    Repeated rows are paired with their results one to one."""
+    same = Window.partitionBy("id_key", "text_key").orderBy("id_key")
+    whole = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return (
+        with_keys(whole, "row")
+        .drop("doc_id", "text")
+        .withColumn("copy", F.row_number().over(same))
+        .join(found.withColumn("copy", F.row_number().over(same)), ["id_key", "text_key", "copy"])
+        .drop("copy")
+    )
+
+
 def running_totals(rows: DataFrame, order: list[str | Column], values: list[str]) -> DataFrame:
     """Add ``before_<value>``: the sum of a value over all rows that come
     earlier in ``order``, across the whole table.
