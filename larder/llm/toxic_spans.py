@@ -25,6 +25,9 @@ from larder.llm.texts import Texts, mix, pieces, span_hashes
 # often inflected or joined to other words.
 PREFIX_BYTES = (4, 5, 6)
 
+# Words of the training sample handled at once.
+CHUNK_WORDS = 100_000
+
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -162,25 +165,33 @@ def telling_features(
     names, hits = names[enough], hits[enough]
     if not len(names):
         return names
-    clean, owners = features[~in_toxic].ravel(), np.repeat(owner[~in_toxic], width)
-    at = np.minimum(np.searchsorted(names, clean), len(names) - 1)
-    same = names[at] == clean
-    seen, misses = counted(clean[same], owners[same].astype(np.uint64))
-    rivals = np.zeros(len(names))
-    rivals[np.searchsorted(names, seen)] = misses * toxic.sum() / max((~toxic).sum(), 1)
+    seen = []
+    clean = np.flatnonzero(~in_toxic)
+    for start in range(0, len(clean), CHUNK_WORDS):  # most features are dropped at once
+        part = clean[start : start + CHUNK_WORDS]
+        at = np.minimum(np.searchsorted(names, features[part]), len(names) - 1)
+        word, column = np.nonzero(names[at] == features[part])
+        seen.append(np.stack([at[word, column], owner[part[word]]]))
+    found = np.unique(np.concatenate(seen, axis=1), axis=1) if seen else np.zeros((2, 0), int)
+    rivals = np.bincount(found[0], minlength=len(names)) * toxic.sum() / max((~toxic).sum(), 1)
     return names[hits >= purity * (hits + rivals)]
 
 
 def train_tagger(
-    sample: pd.DataFrame, purity: float = 0.95, chance: float = 0.01, max_chains: int = 500
+    sample: pd.DataFrame, purity: float = 0.95, chance: float = 0.01, max_chains: int = 300
 ) -> Tagger:
     """From texts with a 0/1 label. The field itself is fitted on at most
     ``max_chains`` texts of each label."""
     sample = sample.drop_duplicates("text").sort_values(["draw", "text"], ignore_index=True)
     toxic = sample["label"].to_numpy() == 1
-    texts = Texts.of(pa.array(sample["text"], pa.string()))
-    starts, _, features = word_features(texts)
-    owner = texts.owner(starts)
+    features, owner, n = [], [], 0
+    for piece in pieces([pa.record_batch({"text": pa.array(sample["text"], pa.string())})]):
+        texts = Texts.of(piece.column("text"))
+        starts, _, found = word_features(texts)
+        features.append(found)
+        owner.append(texts.owner(starts) + n)
+        n += len(texts)
+    features, owner = np.concatenate(features), np.concatenate(owner)
     known = telling_features(features, owner, toxic, purity, chance)
     rank = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic))
     used = rank[owner] <= max_chains
@@ -203,7 +214,7 @@ def find_toxic_spans(
     docs: DataFrame,
     labels: DataFrame,
     threshold: float = 0.5,
-    max_documents: int = 3_000,
+    max_documents: int = 1_500,
     max_bytes: int = 8_000,
     extra: tuple[str, ...] = (),
 ) -> DataFrame:
