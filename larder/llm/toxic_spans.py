@@ -25,8 +25,8 @@ from larder.llm.texts import Texts, mix, pieces, span_hashes
 # often inflected or joined to other words.
 PREFIX_BYTES = (4, 5, 6)
 
-# Words of the training sample handled at once.
-CHUNK_WORDS = 100_000
+# Bytes of the training sample handled at once, on the driver.
+SAMPLE_BYTES = 1 << 18
 
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -142,9 +142,23 @@ def counted(names: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.unique(names[at], return_counts=True)
 
 
-def telling_features(
-    features: np.ndarray, owner: np.ndarray, toxic: np.ndarray, purity: float, chance: float
-) -> np.ndarray:
+def read_words(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features of the words of some texts, and the text each word is in, in
+    pieces of bounded size."""
+    n = 0
+    for piece in pieces([pa.record_batch({"text": pa.array(texts, pa.string())})], limit=SAMPLE_BYTES):
+        found = Texts.of(piece.column("text"))
+        starts, _, features = word_features(found)
+        yield features, found.owner(starts) + n
+        n += len(found)
+
+
+def joined(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    empty = (np.zeros((0, len(PREFIX_BYTES) + 1), np.uint64), np.zeros(0, np.int64))
+    return tuple(np.concatenate(x) for x in zip(empty, *parts))
+
+
+def telling_features(toxic: pd.Series, clean: pd.Series, purity: float, chance: float) -> np.ndarray:
     """Features that mark toxic texts, and hardly ever clean ones.
 
     A feature must stand in so many toxic texts, and between so many different
@@ -153,28 +167,24 @@ def telling_features(
     once. Toxic texts must also make up ``purity`` of all texts showing the
     feature, with either kind weighted as equally common.
     """
+    features, owner = joined(read_words(toxic))
     words = np.concatenate([[np.uint64(0)], features[:, 0], [np.uint64(0)]])
     context = mix(words[:-2]) + words[2:]
-    in_toxic = toxic[owner]
     width = features.shape[1]
-    shown, owners = features[in_toxic].ravel(), np.repeat(owner[in_toxic], width).astype(np.uint64)
-    names, hits = counted(shown, owners)
-    _, places = counted(shown, np.repeat(context[in_toxic], width))
-    share = np.clip(toxic.mean(), 0.01, 0.9)
+    names, hits = counted(features.ravel(), np.repeat(owner, width).astype(np.uint64))
+    _, places = counted(features.ravel(), np.repeat(context, width))
+    share = np.clip(len(toxic) / max(len(toxic) + len(clean), 1), 0.01, 0.9)
     enough = (names > 0) & (np.minimum(hits, places) >= np.log((len(names) + 1) / chance) / -np.log(share))
     names, hits = names[enough], hits[enough]
     if not len(names):
         return names
-    seen = []
-    clean = np.flatnonzero(~in_toxic)
-    for start in range(0, len(clean), CHUNK_WORDS):  # most features are dropped at once
-        part = clean[start : start + CHUNK_WORDS]
-        at = np.minimum(np.searchsorted(names, features[part]), len(names) - 1)
-        word, column = np.nonzero(names[at] == features[part])
-        seen.append(np.stack([at[word, column], owner[part[word]]]))
-    found = np.unique(np.concatenate(seen, axis=1), axis=1) if seen else np.zeros((2, 0), int)
-    rivals = np.bincount(found[0], minlength=len(names)) * toxic.sum() / max((~toxic).sum(), 1)
-    return names[hits >= purity * (hits + rivals)]
+    rivals = np.zeros(len(names))
+    for features, owner in read_words(clean):
+        at = np.minimum(np.searchsorted(names, features), len(names) - 1)
+        word, column = np.nonzero(names[at] == features)
+        found = np.unique(np.stack([at[word, column], owner[word]]), axis=1)
+        rivals += np.bincount(found[0], minlength=len(names))
+    return names[hits >= purity * (hits + rivals * len(toxic) / max(len(clean), 1))]
 
 
 def train_tagger(
@@ -183,21 +193,12 @@ def train_tagger(
     """From texts with a 0/1 label. The field itself is fitted on at most
     ``max_chains`` texts of each label."""
     sample = sample.drop_duplicates("text").sort_values(["draw", "text"], ignore_index=True)
-    toxic = sample["label"].to_numpy() == 1
-    features, owner, n = [], [], 0
-    for piece in pieces([pa.record_batch({"text": pa.array(sample["text"], pa.string())})]):
-        texts = Texts.of(piece.column("text"))
-        starts, _, found = word_features(texts)
-        features.append(found)
-        owner.append(texts.owner(starts) + n)
-        n += len(texts)
-    features, owner = np.concatenate(features), np.concatenate(owner)
-    known = telling_features(features, owner, toxic, purity, chance)
-    rank = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic))
-    used = rank[owner] <= max_chains
-    features, owner = features[used], owner[used]
+    toxic, clean = (sample["text"][sample["label"] == k] for k in (1, 0))
+    known = telling_features(toxic, clean, purity, chance)
+    features, owner = joined(read_words(pd.concat([toxic[:max_chains], clean[:max_chains]])))
     first = np.append(True, owner[1:] != owner[:-1])[: len(owner)]
-    return fit_tagger(known, features, first, toxic[owner] & np.isin(features, known).any(1))
+    tags = (owner < min(len(toxic), max_chains)) & np.isin(features, known).any(1)
+    return fit_tagger(known, features, first, tags)
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pd.DataFrame:
