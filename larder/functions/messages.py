@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     LongType,
     StringType,
@@ -39,27 +40,29 @@ ORDER_FIELDS = (
     "order_total",
 )
 
-_CORRUPT = "_corrupt_record"
-
-# Reader options for payload text: single quotes and bare keys (a Python dict
-# may carry a ``None:`` key) are accepted; a backslash may escape any character
-# (Python writes ``\'`` inside single-quoted strings).
+# Reader options for payload text: single quotes are accepted, and a backslash may
+# escape any character (Python writes ``\'`` inside single-quoted strings).
 _RECORD_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "true",
-    "allowUnquotedFieldNames": "true",
     "allowBackslashEscapingAnyCharacter": "true",
 }
 
 # One token of payload text: a quoted string (possibly cut off at the end of
-# the text) or a run of characters outside any string.
-_TOKEN = r"""('(?:[^'\\]|\\.)*'?|"(?:[^"\\]|\\.)*"?|[^'"]+)"""
+# the text) or a run of characters outside any string. The quantifiers never give
+# characters back, so strings of any length are matched without deep recursion.
+_TOKEN = r"""('(?:[^'\\]++|\\.)*+'?|"(?:[^"\\]++|\\.)*+"?|[^'"]++)"""
+# Python forms outside strings that JSON lacks: a bare key, a comma before a
+# closing bracket.
+_BARE_KEY = r"([{,]\s*)(None|True|False|-?[0-9]+)(\s*:)"
+_LAST_COMMA = r",\s*([)}\]])"
+# Follows the record while it is parsed, to show that nothing else did.
+_END = "_end_of_record"
 # A ``\xNN`` escape preceded by an even number of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
-_WHOLE_NUMBER = r"^-?[0-9]+$"
-_ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_WHOLE_NUMBER = r"^-?[0-9]+\z"
+_ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def epoch_millis_to_timestamp(col: Column | str) -> Column:
@@ -80,22 +83,28 @@ def bytes_to_text(col: Column | str, strict: bool = True) -> Column:
 def python_literals_to_json(text: Column) -> Column:
     """Rewrite Python literals outside quoted strings into JSON.
 
-    ``None``, ``True`` and ``False`` become ``null``, ``true`` and ``false``;
-    ``\\xNN`` escapes inside strings become ``\\u00NN``. Text without any of
-    those words is returned untouched, so JSON payloads and the common Python
-    payloads skip the tokenizing path entirely.
+    ``None``, ``True`` and ``False`` become ``null``, ``true`` and ``false``, or
+    text when they are keys, as do whole-number keys; tuples become lists, and a
+    comma before a closing bracket goes. ``\\xNN`` escapes inside strings become
+    ``\\u00NN``. Text without any of those is returned untouched, so JSON payloads
+    and the common Python payloads skip the tokenizing path entirely.
     """
     needs_rewrite = (
         text.contains("None")
         | text.contains("True")
         | text.contains("False")
         | text.contains("\\x")
+        | text.contains("(")
+        | text.rlike(_BARE_KEY)
+        | text.rlike(_LAST_COMMA)
     )
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
     def fix(token: Column) -> Column:
         quoted = token.startswith("'") | token.startswith('"')
-        bare = F.regexp_replace(token, r"\bNone\b", "null")
+        bare = F.regexp_replace(token, _BARE_KEY, '$1"$2"$3')
+        bare = F.translate(F.regexp_replace(bare, _LAST_COMMA, "$1"), "()", "[]")
+        bare = F.regexp_replace(bare, r"\bNone\b", "null")
         bare = F.regexp_replace(bare, r"\bTrue\b", "true")
         bare = F.regexp_replace(bare, r"\bFalse\b", "false")
         escaped = F.regexp_replace(token, _HEX_ESCAPE, r"$1\\u00$2")
@@ -108,25 +117,27 @@ def python_literals_to_json(text: Column) -> Column:
 
 def parse_record(json_text: Column, fields: Sequence[str], as_variant: bool = False) -> Column:
     """Parse record text (JSON, after ``python_literals_to_json``) into a
-    struct with one field per name, plus ``_corrupt_record``, set when the
-    text does not parse.
+    struct with one field per name; NULL unless the text is exactly one record.
 
     Fields are text by default: strings as written, numbers and booleans as
     their JSON literal, objects and lists as JSON text. With ``as_variant``
     each field keeps its JSON type instead.
     """
     kind = VariantType() if as_variant else StringType()
-    schema = StructType(
-        [StructField(f, kind) for f in fields] + [StructField(_CORRUPT, StringType())]
+    schema = StructType([StructField(f, kind) for f in [*fields, _END]])
+    listed = F.from_json(
+        F.concat(F.lit("["), json_text, F.lit(f',{{"{_END}":1}}]')), ArrayType(schema), _RECORD_OPTIONS
     )
-    return F.from_json(json_text, schema, _RECORD_OPTIONS)
+    # Text after the record would stand before the end mark, or cut it off.
+    alone = (F.size(listed) == 2) & F.get(listed, F.lit(1))[_END].isNotNull()
+    return F.when(alone, F.get(listed, F.lit(0)))
 
 
 def is_record(text: Column, parsed: Column) -> Column:
     """True when the text is one whole JSON object or dict literal."""
     # Only text that does not end in "}" is trimmed before the test.
     closed = text.endswith("}") | F.btrim(text, F.lit(" \t\r\n")).endswith("}")
-    return text.isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull() & closed
+    return text.isNotNull() & parsed.isNotNull() & closed
 
 
 def _is_container(json_text: Column, field: str) -> Column:
@@ -183,9 +194,9 @@ def decoded_fields(
     parsed value ``_r_f`` (text; NULL when the key is missing or null, or the
     text is not a record) and its scalar text ``_s_f`` (see ``scalar_text``).
 
-    Each step is its own projection over named columns, so the payload is
-    parsed once and later expressions read plain columns instead of
-    repeating the parse.
+    Each step is its own projection over named columns. The result passes
+    through ``inline``, which later filters cannot cross, so a filter on a decoded
+    field reads that field instead of parsing the payload again.
     """
     keep = list(keep)
     payload = F.col(message_col)
@@ -202,9 +213,10 @@ def decoded_fields(
         "_is_record",
         *[F.when(F.col("_is_record"), F.col("_record")[f]).alias(f"_r_{f}") for f in fields],
     )
-    return d.select(
+    d = d.select(
         "*", *[scalar_text(F.col(f"_r_{f}"), F.col("_json"), f).alias(f"_s_{f}") for f in fields]
     )
+    return d.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in d.columns]))))
 
 
 def extract_json_scalars(df: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:

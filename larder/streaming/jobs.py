@@ -23,6 +23,10 @@ from larder.sources.tables import ensure_database, materialize_table, table_exis
 
 AVAILABLE_NOW = "available_now"
 
+# Spark skips files much older than the newest one it took. A restored or copied
+# archive keeps old dates, so no file counts as too old here.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def ingest_micro_batches(
     spark: SparkSession,
@@ -37,7 +41,7 @@ def ingest_micro_batches(
     """
     if max_files is not None and max_files < 1:
         raise ValueError("max_files must be a positive whole number")
-    reader = spark.readStream.schema(schema).format(file_format)
+    reader = spark.readStream.schema(schema).format(file_format).options(**ANY_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.load(path)
@@ -214,5 +218,5 @@ def incremental_load_archive(
     repeating a file. The schema comes from the Avro files themselves.
     """
     schema = spark.read.format(AVRO).load(archive).schema
-    stream = spark.readStream.schema(schema).format(AVRO).load(archive)
+    stream = spark.readStream.schema(schema).format(AVRO).options(**ANY_AGE).load(archive)
     return append_stream_to_table(stream, table, checkpoint, location, trigger)

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from larder.functions import messages
 from larder.functions.messages import ITEM_FIELDS, encode_messages
 from larder.plans.staging import stage_items, stage_orders
 
@@ -136,3 +137,49 @@ def test_extract_json_scalars_on_text(spark):
     df = spark.createDataFrame([("{'k': 69, 'j': [1]}",), ('{"k": "x"}',), ("junk",)], "props string")
     got = [tuple(r) for r in extract_json_scalars(df, "props", ["k", "j"]).collect()]
     assert got == [("{'k': 69, 'j': [1]}", "69", None), ('{"k": "x"}', "x", None), ("junk", None, None)]
+
+
+def _decoded(spark, payloads):
+    """Ids read from payloads made up for the test, in order."""
+    rows = spark.createDataFrame(list(enumerate(payloads)), "at int, payload string")
+    found = messages.extract_json_scalars(rows, "payload", ["id"]).orderBy("at").collect()
+    return [row.id for row in found]
+
+
+def test_long_strings_beside_python_literals_decode(spark):
+    long = "x" * 1_000_000
+    escapes = "\\'" * 100_000
+    payloads = [f"{{'id': '{long}', 'sku': None}}", f"{{'id': 'a', 'sku': '{escapes}', 'n': None}}"]
+    assert _decoded(spark, payloads) == [long, "a"]
+
+
+def test_text_that_is_not_one_record_gives_no_fields(spark):
+    payloads = [
+        '{"id":"a"}{"id":"b"}',
+        '{"id":"a"} junk}',
+        '{id: "a"}',
+        '{"id":"a"}],[{"x":1}',
+        '{"id":"a"},{"id":"b"}',
+        '{"id":"a"}, "x": {"b": 1}',
+        '{"id":"a"',
+        "",
+    ]
+    assert _decoded(spark, payloads) == [None] * len(payloads)
+
+
+def test_python_forms_under_other_keys_are_ignored(spark):
+    payloads = [
+        "{'id': 'a', 'pair': (1, 'b')}",
+        "{'id': 'a', 'one': ('b',), }",
+        "{None: [1, 2], 'id': 'a'}",
+        "{1: 'x', 'id': 'a'}",
+        '{"id": "a", "rows": [[{"b": 1}], [{"b": 2}]]}',
+        "{'id': 'a (b), }', 'x': 'None:'}",
+    ]
+    assert _decoded(spark, payloads) == ["a"] * 5 + ["a (b), }"]
+
+
+def test_whole_numbers_end_where_the_text_ends(spark):
+    row = spark.createDataFrame([("12\n", "12")], "a string, b string")
+    found = row.select(messages.whole_number(F.col("a")), messages.whole_number(F.col("b"))).first()
+    assert tuple(found) == (None, 12)
