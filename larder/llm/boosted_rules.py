@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.document_stats import COUNTS, FEATURES, document_stats, features
-from larder.llm.labels import training_labels
+from larder.llm.labels import lowest_draws, training_labels
 from larder.llm.work import stored
 
 # -1: the score may only fall as the statistic rises.
@@ -145,12 +145,8 @@ def quality_verdicts(
     whose ids hash lowest. Without labels every score is 0.5 and passes.
     """
     stats = stored(document_stats(docs))
-    sample = (
-        stats.join(training_labels(labels, "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
-        .toPandas()
-    )
+    known = stats.join(training_labels(labels, "quality"), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
+    sample = lowest_draws(known, max_training_rows).toPandas()
     signs = np.array([MONOTONIC.get(f, 0) for f in FEATURES])
     rows = features({c: sample[c].to_numpy() for c in COUNTS})
     trees = fit_trees(rows, sample["label"].to_numpy(float), signs) if len(sample) else None

@@ -22,3 +22,14 @@ def training_labels(labels: DataFrame, name: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
+
+
+def lowest_draws(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest ``draw``, a 64-bit hash.
+
+    Draws are spread evenly, so a bound on them first leaves about a quarter more
+    than ``n`` rows; otherwise every task would send its own ``n`` lowest to one."""
+    share = 1.25 * n / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(F.col("draw") < int((share - 0.5) * (1 << 64)))
+    return rows.orderBy("draw").limit(n)

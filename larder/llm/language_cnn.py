@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.labels import held_out
+from larder.llm.labels import held_out, lowest_draws
 from larder.llm.texts import Texts, pieces
 
 WINDOW = 128  # bytes judged at once
@@ -132,14 +132,12 @@ def training_windows(docs: DataFrame, max_documents: int, max_bytes: int) -> tup
 
     Reads at most ``max_documents`` documents that hash lowest and are no longer
     than ``max_bytes``, so that the driver holds a bounded sample."""
-    sample = (
+    known = (
         docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
         .where(F.octet_length("text").between(1, max_bytes))
         .select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-        .orderBy("draw")
-        .limit(max_documents)
-        .toPandas()
     )
+    sample = lowest_draws(known, max_documents).toPandas()
     languages = sorted(sample["lang"].unique())
     found = [windows(np.frombuffer(text.encode(), np.uint8)) for text in sample["text"]]
     index = {name: i for i, name in enumerate(languages)}

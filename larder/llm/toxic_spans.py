@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.labels import held_out, training_labels
+from larder.llm.labels import held_out, lowest_draws, training_labels
 from larder.llm.texts import Texts, mix, pieces, span_hashes
 
 # Word starts of these lengths are features besides the word itself: insults are
@@ -206,8 +206,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int, max_b
     those that hash lowest among the labelled texts of 1 to ``max_bytes`` bytes."""
     known = docs.where(F.octet_length("text").between(1, max_bytes)).select(
         F.col("doc_id").cast("long"), "text"
-    ).join(training_labels(labels, "toxic"), "doc_id").withColumn("draw", F.xxhash64("doc_id"))
-    parts = [known.where(F.col("label") == k).orderBy("draw", "text").limit(n) for k, n in ((0, 3 * max_documents), (1, max_documents))]
+    ).join(training_labels(labels, "toxic"), "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
+    parts = [lowest_draws(known.where(F.col("label") == k), n) for k, n in ((0, 3 * max_documents), (1, max_documents))]
     return parts[0].union(parts[1]).select("text", "label", "draw").toPandas()
 
 
