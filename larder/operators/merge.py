@@ -68,6 +68,17 @@ def latest_by_key(
     return out.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+def latest_by_key_sql(source: str, key: str, time_col: str, columns: Sequence[str]) -> str:
+    """``latest_by_key`` over a table as a query, for a view."""
+    rest = [c for c in columns if c not in (key, time_col)]
+    version = ", ".join([time_col, *rest])
+    picked = ", ".join(c if c == key else f"latest.{c}" for c in columns)
+    return (
+        f"SELECT {picked} FROM (SELECT {key}, max(struct({version})) AS latest "
+        f"FROM {source} WHERE {key} IS NOT NULL GROUP BY {key})"
+    )
+
+
 def upsert_latest(
     current: DataFrame | None,
     incoming: DataFrame,

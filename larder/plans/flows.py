@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.lake import STREAM_ENTITIES, Lake
-from larder.plans.models import MERGED_DB, MERGED_ITEMS, STAGING_DB, store
+from larder.plans.models import MERGED_DB, STAGING_DB, store
 from larder.plans.raw_layer import RAW_TABLE_OF, load_avro_append, load_csv_append
 from larder.plans.staging import (
     ITEM_COLUMNS,
+    ORDER_COLUMNS,
     STAGED_CUSTOMERS,
     STAGED_ITEMS,
     STAGED_ORDERS,
@@ -22,6 +23,7 @@ from larder.plans.staging import (
     stage_items,
     stage_orders,
 )
+from larder.sources.avro import AVRO
 from larder.sources.csv import land_snapshot
 from larder.streaming.jobs import (
     AVAILABLE_NOW,
@@ -34,6 +36,7 @@ from larder.streaming.jobs import (
 )
 
 _DECODERS = {"items": stage_items, "orders": stage_orders}
+_COLUMNS = {"items": ITEM_COLUMNS, "orders": ORDER_COLUMNS}
 _STAGED_TABLE = {"items": STAGED_ITEMS, "orders": STAGED_ORDERS}
 
 
@@ -100,7 +103,6 @@ def stage_message_stream(
         _DECODERS[entity],
         name,
         lake.checkpoint(f"stage_{entity}_stream"),
-        # Each streaming job owns its sink folder and commit log.
         lake.table_location(name) + "/stream",
         trigger,
     )
@@ -127,29 +129,50 @@ def dedupe_item_stream(
     )
 
 
-def merge_item_stream(
+def live_table(entity: str) -> str:
+    """The name under which a merged stream is read; ``merged.<entity>`` is the
+    table that batch merges write."""
+    return f"{MERGED_DB}.{_entity(entity)}_live"
+
+
+def merge_message_stream(
     spark: SparkSession,
-    envelope_dir: str,
+    entity: str,
+    envelopes: DataFrame,
     lake: Lake,
-    max_files: int | None = None,
     trigger: str = AVAILABLE_NOW,
 ):
-    """Upsert the item stream into the merged items table by item id."""
-    name = f"{MERGED_DB}.{MERGED_ITEMS}"
-    columns = merged_columns(ITEM_COLUMNS)
+    """Upsert a stream of envelopes (items or orders) by id into its live table."""
+    name = live_table(entity)
     return merge_stream(
-        ingest_micro_batches(spark, envelope_dir, max_files),
-        stage_items,
+        envelopes,
+        _DECODERS[entity],
         name,
         "id",
         "pubsub_event_timestamp",
-        columns,
-        lake.checkpoint("merge_items_stream"),
+        merged_columns(_COLUMNS[entity]),
+        lake.checkpoint(f"merge_{entity}_stream"),
         lake.table_location(name),
         trigger,
     )
 
 
+def order_messages_to_merged(
+    spark: SparkSession, envelope_dir: str, lake: Lake, max_files: int | None = None
+) -> DataFrame:
+    """Archive the order stream, load each archived file once into the raw table
+    and merge it by order id; returns the live orders, one row per id.
+
+    All three steps keep a checkpoint, so a rerun after a stop goes on where
+    each of them was.
+    """
+    archive_messages(spark, "orders", envelope_dir, lake, max_files)
+    incremental_load_stream_archive(spark, "orders", lake)
+    archived = ingest_micro_batches(spark, lake.archive("orders"), max_files, file_format=AVRO)
+    merge_message_stream(spark, "orders", archived, lake)
+    return spark.table(live_table("orders"))
+
+
 def incremental_load_items(spark: SparkSession, lake: Lake, trigger: str = AVAILABLE_NOW):
     """Append to the raw items table only the archive files not loaded
     before."""
@@ -168,7 +191,6 @@ def incremental_load_stream_archive(
         lake.archive(entity),
         raw,
         lake.checkpoint(f"incremental_load_{entity}"),
-        # A sibling of the batch-loaded table's folder, never inside it.
-        lake.table_location(raw) + "_incremental",
+        lake.table_location(raw),
         trigger,
     )

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class SchemaMismatch(RuntimeError):
@@ -28,15 +29,29 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    info = {r.col_name: r.data_type for r in rows}
+    return {r.col_name: r.data_type for r in rows}
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the table's files now."""
+    return _details(spark, name)["Location"]
+
+
+def _bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+    info = _details(spark, name)
     if "Num Buckets" not in info:
         return None
     cols = [c.strip(" `") for c in info["Bucket Columns"].strip("[]").split(",")]
     return int(info["Num Buckets"]), cols
 
 
+def _same_columns(a: DataFrame, b: DataFrame) -> bool:
+    """Whether names and types agree; a stored table has no NOT NULL columns."""
+    return a.schema.simpleString() == b.schema.simpleString()
+
+
 def materialize_table(
     df: DataFrame,
     name: str,
@@ -48,7 +63,9 @@ def materialize_table(
 
     Each run writes a new version folder below ``location`` and then points
     the table at it, so readers see the old rows or the new rows, never a
-    mix, and a model may even read the table it replaces.
+    mix, and a model may even read the table it replaces. The table is dropped
+    and created again only when its columns or buckets change. Old versions stay
+    until a retention job removes them.
 
     With ``bucket_by`` the table is stored in ``buckets`` hash buckets of that
     column, so a later join or aggregate on it (such as the next upsert) reads
@@ -60,7 +77,7 @@ def materialize_table(
     exists = table_exists(spark, name)
     if bucket_by is None:
         df.write.mode("errorifexists").parquet(path)
-        if exists and spark.table(name).schema == df.schema and _bucket_spec(spark, name) is None:
+        if exists and _same_columns(spark.table(name), df) and _bucket_spec(spark, name) is None:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
         else:
@@ -77,7 +94,7 @@ def materialize_table(
         .option("path", path)
         .saveAsTable(version)
     )
-    same = exists and spark.table(name).schema == df.schema and _bucket_spec(spark, name) == (buckets, [bucket_by])
+    same = exists and _same_columns(spark.table(name), df) and _bucket_spec(spark, name) == (buckets, [bucket_by])
     if same:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"DROP TABLE {version}")
@@ -128,3 +145,39 @@ def append_table(df: DataFrame, name: str, location: str | None = None) -> int:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
     return int(seen.get["n_rows"])
+
+
+def prepare_for_streams(
+    spark: SparkSession, name: str, schema: StructType, location: str | None = None
+) -> None:
+    """Make a table that batch loads and streams can both append to, creating it
+    when absent. Streams add one folder per micro-batch, so the table reads the
+    folders below its own as well."""
+    ensure_database(spark, name)
+    if not table_exists(spark, name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    elif spark.table(name).schema.simpleString() != schema.simpleString():
+        raise SchemaMismatch(f"{name}: rows {schema.simpleString()} do not fit the table")
+    spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+
+
+def append_once(df: DataFrame, name: str, load: str) -> None:
+    """Append ``df`` to a table under the name ``load``; if a load of that name is
+    already there, the table stays as it is.
+
+    Rows are written to a folder that readers skip, which is then renamed, so
+    they appear together or not at all. ``df`` is always computed in full, as
+    stateful streams need.
+    """
+    spark = df.sparkSession
+    root = table_location(spark, name)
+    written, final = f"{root}/_writing-{uuid.uuid4().hex}", f"{root}/load-{load}"
+    df.write.parquet(written)
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (written, final))
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        remove_own_folder(spark, written)
+    elif not files.rename(source, target):
+        raise OSError(f"could not move {written} to {final}")
+    spark.catalog.refreshTable(name)

@@ -1,25 +1,35 @@
 """Streaming jobs over message envelopes.
 
 Sources are folders of envelope files read with Structured Streaming's file
-source, which records the files it has taken in the checkpoint; sinks are
-file sinks (exactly-once through their commit log) or ``foreachBatch``
-merges that are idempotent. Every job can run continuously with a processing
+source, which records the files it has taken in the checkpoint. Archives are
+written by a file sink (exactly-once through its commit log), tables by
+``foreachBatch`` loads that a replay does not repeat. Every job can run continuously with a processing
 time trigger, or with ``available_now`` to consume what is there and stop.
 A stopped job restarts from its checkpoint without losing or repeating rows.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from larder.functions.messages import ENVELOPE_SCHEMA
-from larder.operators.merge import upsert_latest
+from larder.operators.merge import latest_by_key, latest_by_key_sql, upsert_latest
 from larder.sources.avro import AVRO
-from larder.sources.tables import ensure_database, materialize_table, table_exists
+from larder.sources.tables import (
+    append_once,
+    materialize_table,
+    materialize_view,
+    prepare_for_streams,
+    remove_own_folder,
+    table_exists,
+    table_location,
+)
 
 AVAILABLE_NOW = "available_now"
 
@@ -79,25 +89,41 @@ def archive_stream(
     return _finish(_trigger(writer, trigger).start(dest), trigger)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps for a stream in its checkpoint, the same after restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+
+
 def append_stream_to_table(
     stream: DataFrame,
     table: str,
     checkpoint: str,
     location: str | None = None,
     trigger: str = AVAILABLE_NOW,
-    file_format: str = "parquet",
+    each: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    after: Callable[[int], None] = lambda batch_id: None,
 ) -> StreamingQuery:
-    """Append a stream's rows to a table through an exactly-once file sink;
-    the table is created when absent."""
-    ensure_database(stream.sparkSession, table)
-    writer = (
-        stream.writeStream.format(file_format)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if location:
-        writer = writer.option("path", location)
-    return _finish(_trigger(writer, trigger).toTable(table), trigger)
+    """Append a stream's rows to a table, each micro-batch exactly once; the table
+    is created at ``location`` when absent.
+
+    Batch loads and other streams may append to the same table: every
+    micro-batch is a load of its own, named by stream and batch number, and a
+    replay finds it in place. ``each`` is applied to a micro-batch before it is
+    written, and ``after`` is called once it is.
+    """
+    spark = stream.sparkSession
+    prepare_for_streams(spark, table, stream.schema, location)
+    stream_id = None
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        nonlocal stream_id
+        stream_id = stream_id or _stream_id(batch.sparkSession, checkpoint)
+        append_once(each(batch), table, f"{stream_id}-{batch_id}")
+        spark.catalog.refreshTable(table)  # micro-batches have a session of their own
+        after(batch_id)
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return _finish(_trigger(writer, trigger).start(), trigger)
 
 
 def stage_stream(
@@ -137,11 +163,12 @@ def dedupe_stream(
     def drop_batch_duplicates(batches):
         # Nested, so it ships to the Python workers by value and needs no
         # import of this package there.
-        for pdf in batches:
-            yield pdf.drop_duplicates()
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     decoded = decode(stream)
-    local = decoded.mapInPandas(drop_batch_duplicates, decoded.schema)
+    local = decoded.mapInArrow(drop_batch_duplicates, decoded.schema)
     return append_stream_to_table(
         local.dropDuplicates(decoded.columns), table, checkpoint, location, trigger
     )
@@ -157,22 +184,39 @@ def merge_stream(
     checkpoint: str,
     location: str,
     trigger: str = AVAILABLE_NOW,
+    rewrite_every: int = 100,
 ) -> StreamingQuery:
     """Upsert each micro-batch into ``table`` by ``key``, the latest version
-    winning (see ``upsert_latest``).
+    winning (see ``latest_by_key``).
 
-    The merge is idempotent and ignores arrival order, so a micro-batch
-    replayed after a restart leaves the table as it was, and a row arriving
-    late with an older time never replaces a newer one. Each micro-batch
-    writes a new version of the table, so a longer trigger interval spreads
-    that cost over more rows.
-    """
+    A micro-batch is reduced to one row per key and appended to
+    ``<table>_changes``; ``table`` is a view that shows the latest row of each
+    key. After every ``rewrite_every`` micro-batches the changes are rewritten
+    to one row per key, which keeps reads fast. Older rewrites of this run are
+    removed, except the last but one, which readers may still have open.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(batch.sparkSession, decode(batch), table, key, time_col, columns, location)
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, trigger).start(), trigger)
+    The result ignores arrival order and repeats, so a replayed micro-batch
+    changes nothing and a late row with an older time never replaces a newer one.
+    """
+    spark = stream.sparkSession
+    changes = f"{table}_changes"
+    rewritten: list[str] = []
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, key, time_col, columns)
+
+    def rewrite(batch_id: int) -> None:
+        if (batch_id + 1) % rewrite_every:
+            return
+        materialize_table(latest(spark.table(changes)), changes, location)
+        rewritten.append(table_location(spark, changes))
+        if len(rewritten) > 2:
+            remove_own_folder(spark, rewritten.pop(0))
+
+    rows = decode(stream).select(*columns)
+    prepare_for_streams(spark, changes, rows.schema, f"{location}/first")
+    materialize_view(spark, latest_by_key_sql(changes, key, time_col, columns), table)
+    return append_stream_to_table(rows, changes, checkpoint, None, trigger, latest, rewrite)
 
 
 def merge_into_table(
