@@ -2,7 +2,7 @@
 
 Each table is profiled in one aggregation. Exact distinct counts shuffle the
 distinct values (after per-partition deduplication); the approximate profile
-keeps a HyperLogLog++ sketch per column instead, which merges without
+keeps a HyperLogLog sketch per column instead, which merges without
 shuffling the values and fits any table size.
 """
 
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # estimate is within a few percent of the exact count.
 APPROX_RSD = 0.01
 
+# Binary logarithm of the sketch's registers: a standard error below 1%.
+SKETCH_BITS = 14
+
 
 def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: table_name, n_rows (repeats included), n_columns."""
@@ -71,52 +74,28 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_profile_columns(
-    tables: Mapping[str, DataFrame], rsd: float = APPROX_RSD
-) -> DataFrame:
+def approx_profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: exact n_rows and n_nulls, and approx_distinct, an
     estimate of distinct non-NULL values (0 for an all-NULL column).
 
-    Each row is turned into one (column, value hash) cell per column and the
-    cells are aggregated by column, so every column gets one sketch and a
-    table of any width needs a single narrow aggregation buffer per column.
-    The 64-bit hash keeps values of every type comparable by their bytes.
+    Every column has one sketch, filled in the same pass over the table. Values
+    are hashed first, so that the empty text counts as a value.
     """
-    parts = []
-    for name, df in tables.items():
-        cells = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"),
-                    )
-                    for c in df.columns
-                ]
-            )
-        )
-        per_column = (
-            df.select(cells.alias("cell"))
-            .select("cell.*")
-            .groupBy("column_name")
-            .agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count("h").alias("n_nonnull"),
-                F.approx_count_distinct("h", rsd).alias("approx"),
-            )
-        )
-        # Every column gets a row, also when the table is empty.
-        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        per_column = names.join(per_column, "column_name", "left")
-        parts.append(
-            per_column.select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-                F.coalesce(F.col("n_rows") - F.col("n_nonnull"), F.lit(0)).cast("bigint").alias("n_nulls"),
-                F.coalesce(F.col("approx"), F.lit(0)).cast("double").alias("approx_distinct"),
-            )
+
+    def distinct(column: Column) -> Column:
+        hashed = F.when(column.isNotNull(), F.xxhash64(column))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(SKETCH_BITS)))
+
+    parts = [
+        _stack_columns(df, name, {"n_nonnull": F.count, "approx": distinct}).select(
+            "table_name",
+            F.col("c.column_name"),
+            F.col("n_rows").cast("bigint"),
+            (F.col("n_rows") - F.col("c.n_nonnull")).cast("bigint").alias("n_nulls"),
+            F.coalesce(F.col("c.approx"), F.lit(0)).cast("double").alias("approx_distinct"),
         )
+        for name, df in tables.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from larder.sources.tables import remove_own_folder
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -129,25 +131,21 @@ def write_csv(df: DataFrame, dest: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(dest)
 
 
-def land_snapshot(
-    spark: SparkSession,
-    src: str,
-    dest: str,
-    multi_line: bool = False,
-    files: int | None = None,
-) -> int:
+def land_snapshot(spark: SparkSession, src: str, dest: str, multi_line: bool = False) -> int:
     """Put the source snapshot's values at the landing path; return the rows.
 
-    The source is parsed in full before anything is written, so an unreadable
-    source fails the job and leaves the landed snapshot as it was. A rerun
-    replaces the landed snapshot rather than adding to it. The landed
-    snapshot is a CSV folder written in parallel; ``files=1`` lands a single
-    file instead (one task writes it, so keep that for small snapshots).
+    The source is read once, in full, into a copy beside the landing path. Only
+    then is the landed snapshot replaced, from that copy, so an unreadable source
+    fails the job and leaves the landed snapshot as it was. The landed snapshot
+    is a CSV folder written in parallel.
     """
     df = scan_csv_strings(spark, src, fill_empty=False, multi_line=multi_line)
-    df.write.format("noop").mode("overwrite").save()
-    if files is not None:
-        df = df.coalesce(files)
+    copy = f"{dest.rstrip('/')}.copy-{uuid.uuid4().hex}"
     landed = Observation(f"landed_{uuid.uuid4().hex}")
-    write_csv(df.observe(landed, F.count(F.lit(1)).alias("n_rows")), dest)
+    try:
+        rows = df.toDF(*positional_names(len(df.columns)))
+        rows.observe(landed, F.count(F.lit(1)).alias("n_rows")).write.parquet(copy)
+        write_csv(spark.read.parquet(copy).toDF(*df.columns), dest)
+    finally:
+        remove_own_folder(spark, copy)
     return int(landed.get["n_rows"])

@@ -207,14 +207,6 @@ def test_sync_rerun_appends_everything_again(spark, scratch):
         assert spark.table(table).count() == 2 * n
 
 
-def test_land_as_one_file(spark, scratch):
-    dest = Lake(scratch).landing("products")
-    assert land_snapshot(spark, write(f"{scratch}/a.csv", PRODUCTS), dest, files=1) == 3
-    parts = [f for f in os.listdir(dest) if f.endswith(".csv")]
-    assert len(parts) == 1
-    assert scan_csv_strings(spark, dest).count() == 3
-
-
 def test_empty_source_fails_before_landing(spark, scratch):
     dest = Lake(scratch).landing("stores")
     land_snapshot(spark, write(f"{scratch}/ok.csv", "id,name\r\ns1,Main\r\n"), dest)
