@@ -3,10 +3,8 @@
 ``daily_store_sales`` (per order day and store), ``daily_product_sales`` (per
 order day and SKU) and ``customer_order_summary`` (per customer) all read the
 latest version of every order and item, so redeliveries, retries and
-corrected copies count once. Every join happens
-after aggregation, on keys that are already the grouping keys of one side,
-so the large inputs are shuffled once each; a store or SKU holding a large
-share of rows is summed per partition before any shuffle.
+corrected copies count once. Where a store, SKU or customer may hold a large
+share of rows, rows are summed before they are joined to its snapshot.
 """
 
 from __future__ import annotations
@@ -15,89 +13,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.merge import collapse_versions, latest_by_key
-from larder.plans.staging import ITEM_COLUMNS, ORDER_COLUMNS, stage_items, stage_orders
+from larder.plans.staging import stage_items, stage_orders
 from larder.sources.raw import read_messages, read_raw
 
 
+def latest_messages(staged: DataFrame) -> DataFrame:
+    """One row per id of staged orders or items, the latest message winning."""
+    cols = ["id"] + [c for c in staged.columns if c != "id"]
+    return latest_by_key(staged, "id", "pubsub_event_timestamp", cols)
+
+
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order id, the latest message winning."""
-    cols = ["id"] + [c for c in ORDER_COLUMNS if c != "id"]
-    return latest_by_key(stage_orders(read_messages(spark, folder, "raw_order_messages")), "id", "pubsub_event_timestamp", cols)
+    return latest_messages(stage_orders(read_messages(spark, folder, "raw_order_messages")))
 
 
 def latest_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item id, the latest message winning."""
-    cols = ["id"] + [c for c in ITEM_COLUMNS if c != "id"]
-    return latest_by_key(stage_items(read_messages(spark, folder, "raw_item_messages")), "id", "pubsub_event_timestamp", cols)
+    return latest_messages(stage_items(read_messages(spark, folder, "raw_item_messages")))
 
 
-def items_per_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Per order id: items, and items whose SKU no product row carries."""
-    known_skus = (
-        read_raw(spark, folder, "raw_products")
-        .select(F.col("sku").alias("known_sku"))
-        .where(F.col("known_sku").isNotNull())
-        .distinct()
-    )
-    items = latest_items(spark, folder).where(F.col("order_id").isNotNull())
-    flagged = items.join(known_skus, items["sku"] == known_skus["known_sku"], "left")
-    return flagged.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.count_if(F.col("known_sku").isNull()).alias("n_unknown_sku_items"),
-    )
+def items_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order id: items, and items whose SKU no product row carries. An item
+    without a SKU isn't counted among the latter."""
+    known_skus = products.select(F.col("sku").alias("known_sku")).distinct()
+    per_sku = items.where("order_id is not null").groupBy("order_id", "sku").agg(F.count("*").alias("n"))
+    flagged = per_sku.join(known_skus, per_sku["sku"] == known_skus["known_sku"], "left")
+    unknown = F.when(F.col("sku").isNotNull() & F.col("known_sku").isNull(), F.col("n")).otherwise(0)
+    return flagged.groupBy("order_id").agg(F.sum("n").alias("n_items"), F.sum(unknown).alias("n_unknown_sku_items"))
 
 
-def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per order day (UTC) and store id.
+def store_sales(
+    orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """One row per order day (UTC) and store id, from the latest orders and items
+    and the raw snapshots.
 
     Columns: order_date, store_id, store_name (NULL for a store the stores
     table lacks), n_orders, n_customers (distinct), n_unknown_customer_orders,
     n_items, n_unknown_sku_items, subtotal, tax_paid, order_total (cents) and
     avg_order_total. Orders with no readable ``ordered_at`` have no day and
-    are left out.
+    are left out. Orders without a customer and items without a SKU don't count
+    as unknown.
     """
-    # The latest orders come out of an aggregate by order id, so joining the
-    # per-order item counts first reuses that partitioning; the customer join
-    # then shuffles the orders once, by customer id.
-    orders = latest_orders(spark, folder).where(F.col("ordered_at").isNotNull())
-    orders = orders.join(items_per_order(spark, folder), orders["id"] == F.col("order_id"), "left")
-    customers = (
-        read_raw(spark, folder, "raw_customers")
-        .select(F.col("string_field_0").alias("known_customer"))
-        .distinct()
-    )
-    per_order = orders.join(customers, orders["customer_id"] == customers["known_customer"], "left")
-    daily = per_order.groupBy(
-        F.to_date("ordered_at").alias("order_date"), F.col("store_id")
-    ).agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("known_customer").isNull()).alias(
-            "n_unknown_customer_orders"
-        ),
-        F.coalesce(F.sum("n_items"), F.lit(0)).alias("n_items"),
-        F.coalesce(F.sum("n_unknown_sku_items"), F.lit(0)).alias("n_unknown_sku_items"),
-        F.sum("subtotal").alias("subtotal"),
-        F.sum("tax_paid").alias("tax_paid"),
-        F.sum("order_total").alias("order_total"),
-        F.avg("order_total").alias("avg_order_total"),
-    )
-    stores = collapse_versions(read_raw(spark, folder, "raw_stores"), ["id"]).select(
-        F.col("id").alias("store_key"), F.col("name").alias("store_name")
-    )
-    out = daily.join(stores, daily["store_id"] == stores["store_key"], "left")
-    return out.select(
+    sums = ("n_orders", "n_items", "n_unknown_sku_items", "subtotal", "tax_paid", "order_total", "n_totals")
+    dated = orders.where(F.col("ordered_at").isNotNull())
+    # The latest orders come out of an aggregate by order id, so this join reuses
+    # that partitioning.
+    counted = dated.join(items_per_order(items, products), dated["id"] == F.col("order_id"), "left")
+    # Customers are looked up once per day and store, however often they order.
+    per_customer = (
+        counted.withColumn("n_orders", F.lit(1))
+        .withColumn("n_totals", F.when(F.col("order_total").isNotNull(), 1))
+        .groupBy(F.to_date("ordered_at").alias("order_date"), "store_id", "customer_id")
+        .agg(*[F.sum(c).alias(c) for c in sums])
+    )
+    known = customers.select(F.col("string_field_0").alias("known_customer")).distinct()
+    looked_up = per_customer.join(known, per_customer["customer_id"] == known["known_customer"], "left")
+    unknown = F.col("customer_id").isNotNull() & F.col("known_customer").isNull()
+    daily = looked_up.groupBy("order_date", "store_id").agg(
+        F.count("customer_id").alias("n_customers"),
+        F.sum(F.when(unknown, F.col("n_orders")).otherwise(0)).alias("n_unknown_customer_orders"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+    names = collapse_versions(stores, ["id"]).select(F.col("id").alias("store_key"), F.col("name").alias("store_name"))
+    return daily.join(names, daily["store_id"] == names["store_key"], "left").select(
         "order_date",
         "store_id",
         "store_name",
-        *[F.col(c).cast("bigint") for c in (
-            "n_orders", "n_customers", "n_unknown_customer_orders", "n_items",
-            "n_unknown_sku_items", "subtotal", "tax_paid", "order_total",
-        )],
-        "avg_order_total",
+        "n_orders",
+        "n_customers",
+        "n_unknown_customer_orders",
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("n_unknown_sku_items", F.lit(0)).alias("n_unknown_sku_items"),
+        "subtotal",
+        "tax_paid",
+        "order_total",
+        (F.col("order_total") / F.col("n_totals")).alias("avg_order_total"),
     )
 
 
+def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """``store_sales`` over the raw layer in ``folder``."""
+    snapshots = (read_raw(spark, folder, f"raw_{name}") for name in ("customers", "products", "stores"))
+    return store_sales(latest_orders(spark, folder), latest_items(spark, folder), *snapshots)
+
+
 def product_unit_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Per SKU: supply cost of one unit (the sum over the supplies it uses,
     each supply counted once) and whether any of them is perishable."""

@@ -12,9 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from larder.lake import BATCH_ENTITIES, Lake
+from larder.operators.profile import table_shape
 from larder.sources.avro import scan_avro_glob
 from larder.sources.csv import (
     SourceUnreadable,
@@ -163,6 +165,8 @@ def build_raw_layer(
 ) -> DataFrame:
     """Land the batch snapshots at their fixed paths, then append all six
     sources (the landed CSVs and the two stream archives in the lake) to the
-    raw tables; report rows loaded per table."""
+    raw tables. Reports ``rows_loaded`` by this run and ``rows_total`` per table."""
     land_all_batch_snapshots(spark, batch_sources, lake)
-    return sync_raw_layer(spark, lake_sources(lake), lake)
+    loaded = sync_raw_layer(spark, lake_sources(lake), lake)
+    totals = table_shape({name: spark.table(name) for name in RAW_TABLE_OF.values()})
+    return loaded.join(totals.select("table_name", F.col("n_rows").alias("rows_total")), "table_name")
