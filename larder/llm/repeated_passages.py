@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from larder.llm.texts import Texts, pieces, span_hashes
 from larder.llm.work import NO_ID, stored, with_keys
@@ -159,6 +158,17 @@ def sort_runs(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, SPAN_SCHEMA)
 
 
+def repeats(rows: DataFrame, key: list[str], keep_first: bool) -> DataFrame:
+    """The rows whose key occurs again, with ``keep_first`` all but those at the
+    first place. A key found everywhere is no burden on a single task: counts are
+    stored before rows are joined to them, which lets Spark split such a key."""
+    place = F.struct("id_key", "text_key", "at")
+    first = [F.min(place).alias("first")] if keep_first else []
+    known = stored(rows.groupBy(*key).agg(F.count("*").alias("copies"), *first).where("copies > 1"))
+    found = rows.join(known, key)
+    return found.where(place != F.col("first")) if keep_first else found
+
+
 def count_windows(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """As sort_runs, for anchors with very many runs: each window is looked up by
     its own hash, which spreads them over all tasks."""
@@ -179,13 +189,7 @@ def count_windows(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["id_key", "text_key", "at", "window"])
 
     windows = runs.mapInArrow(split, "id_key long, text_key long, at int, window long")
-    same = Window.partitionBy("window")
-    if keep_first:
-        found = windows.withColumn("rank", F.row_number().over(same.orderBy("id_key", "text_key", "at")))
-        found = found.where("rank > 1")
-    else:
-        found = windows.withColumn("copies", F.count("*").over(same)).where("copies > 1")
-    return found.select("id_key", "text_key", "at", F.lit(1).alias("n"))
+    return repeats(windows, ["window"], keep_first).select("id_key", "text_key", "at", F.lit(1).alias("n"))
 
 
 def remove_repeated_passages(
@@ -198,22 +202,18 @@ def remove_repeated_passages(
     With ``keep_first`` the first copy stays, in order of id and place; otherwise
     all copies go. Returns ``doc_id``, ``kept`` (the remaining bytes; a cut may
     fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``, one row
-    per input row. Null and empty texts have no bytes. Of repeated rows with
-    the same id and text, ``keep_first`` treats all like the last.
+    per input row. Null and empty texts have no bytes. Repeated rows with the same
+    id and text count as copies, but ``keep_first`` treats them as one row.
     """
     texts = with_keys(docs).select("id_key", "text_key", "text")
-    same_run = Window.partitionBy("anchor", "run")
-    same_anchor = Window.partitionBy("anchor")
-    shared = stored(
-        find_runs(texts, length)
-        .withColumn("rank", F.row_number().over(same_run.orderBy("id_key", "text_key", "at")))
-        .withColumn("copies", F.count("*").over(same_run))
-        .withColumn("n_runs", F.sum((F.col("rank") == 1).cast("int")).over(same_anchor))
-        .where("copies > 1 or n_runs > 1")
-    )
-    whole = shared.where("rank > 1" if keep_first else "copies > 1").select("id_key", "text_key", "at", "n")
+    runs = stored(find_runs(texts, length))
+    # Most anchors occur once and are done with.
+    shared = stored(repeats(runs, ["anchor"], keep_first=False).drop("copies"))
+    whole = repeats(shared, ["anchor", "run"], keep_first).select("id_key", "text_key", "at", "n")
     # One run of each kind meets the other runs of its anchor.
-    single = shared.where("rank = 1 and n_runs > 1")
+    kinds = stored(shared.groupBy("anchor", "run").agg(F.min(F.struct("id_key", "text_key", "at", "n")).alias("first")))
+    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n_runs")).where("n_runs > 1"))
+    single = kinds.join(mixed, "anchor").select("first.*", "anchor", "n_runs")
     wanted = single.groupBy("id_key", "text_key").agg(
         F.collect_list(F.struct("at", "n", "anchor", (F.col("n_runs") > crowd).alias("crowded"))).alias("runs")
     )

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from conftest import prose
 
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.repeated_passages import remove_repeated_passages
@@ -45,6 +46,13 @@ def test_repeated_rows_count_as_copies(docs):
     assert sorted(len(r.kept) for r in found) == sorted(len(kept) for _, kept in expected)
 
 
+def test_repeated_rows_keep_their_first_copy(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(1))]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 30)
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in found.collect())
+    assert kept == [(1, prose(1)), (1, prose(1)), (2, "")]
+
+
 def test_repeated_lines(docs):
     found = drop_repeated_lines(docs, min_chars=40, min_docs=5).collect()
     holders = defaultdict(set)
