@@ -68,19 +68,32 @@ def anchored_runs(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     return owner, first - texts.bounds[owner], count, hashes[anchor[first]], runs
 
 
+def dense_ranks(keys: np.ndarray, top: int) -> np.ndarray:
+    """The rank of each key from 0 to ``top`` among the distinct ones."""
+    bits = len(keys).bit_length()
+    if top.bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)[1]
+    # With its place in the low bits, a key is sorted directly, not through an index.
+    order = np.sort(keys << bits | np.arange(len(keys)))
+    place, order = order & ((1 << bits) - 1), order >> bits
+    ranks = np.empty(len(keys), np.int64)
+    ranks[place] = np.append(0, np.cumsum(order[1:] != order[:-1]))[: len(keys)]
+    return ranks
+
+
 def prefix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """The rank of each suffix by its first ``length`` bytes, equal ones alike.
     Ranks of short prefixes are combined in pairs until the length is reached."""
     padded = np.append(data.astype(np.int64), np.zeros(length, np.int64))
     rank, have = padded, 1
-    while have < min(length, 7):  # seven bytes fit one number
+    while have < min(length, 5):  # as many bytes as leave room for a place
         rank = rank[:-1] * 256 + padded[have:]
         have += 1
-    rank = np.unique(rank, return_inverse=True)[1]
+    rank = dense_ranks(rank, 256**have)
     while have < length:
         step = min(have, length - have)
-        pairs = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-        rank = np.unique(pairs, return_inverse=True)[1]
+        size = int(rank.max()) + 1
+        rank = dense_ranks(rank[:-step] * size + rank[step:], size * size)
         have += step
     return rank[: len(data)]
 
