@@ -54,12 +54,16 @@ _RECORD_OPTIONS = {
 _TOKEN = r"""('(?:[^'\\]++|\\.)*+'?|"(?:[^"\\]++|\\.)*+"?|[^'"]++)"""
 # Python forms outside strings that JSON lacks: a bare key, a comma before a
 # closing bracket.
-_BARE_KEY = r"([{,]\s*)(None|True|False|-?[0-9]+)(\s*:)"
+_BARE_KEY = r"([{,]\s*)(None|True|False|-?[0-9]+(?:\.[0-9]+)?(?:e[-+]?[0-9]+)?)(\s*:)"
 _LAST_COMMA = r",\s*([)}\]])"
 # Follows the record while it is parsed, to show that nothing else did.
 _END = "_end_of_record"
 # A ``\xNN`` escape preceded by an even number of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+# One part of a string: a character written as ``\UNNNNNNNN``, any other escape, or
+# plain text. JSON escapes cannot name characters beyond U+FFFF by number.
+_LONG_ESCAPE = r"\\U(?:000[1-9a-fA-F]|0010)[0-9a-fA-F]{4}"
+_STRING_PART = rf"(?s)({_LONG_ESCAPE}|\\.|[^\\]++|\\)"
 
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -84,22 +88,29 @@ def python_literals_to_json(text: Column) -> Column:
     """Rewrite Python literals outside quoted strings into JSON.
 
     ``None``, ``True`` and ``False`` become ``null``, ``true`` and ``false``, or
-    text when they are keys, as do whole-number keys; tuples become lists, and a
-    comma before a closing bracket goes. ``\\xNN`` escapes inside strings become
-    ``\\u00NN``. Text without any of those is returned untouched, so JSON payloads
-    and the common Python payloads skip the tokenizing path entirely.
+    text when they are keys, as do number keys; tuples become lists, and a comma
+    before a closing bracket goes. ``\\xNN`` escapes inside strings become
+    ``\\u00NN``, and ``\\UNNNNNNNN`` the character itself. Text without any of those
+    is returned untouched, so JSON payloads and the common Python payloads skip the
+    tokenizing path entirely.
     """
     needs_rewrite = (
         text.contains("None")
         | text.contains("True")
         | text.contains("False")
         | text.contains("\\x")
+        | text.contains("\\U")
         | text.contains("(")
         | text.rlike(_BARE_KEY)
         | text.rlike(_LAST_COMMA)
     )
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
+    def character(part: Column) -> Column:
+        return F.when(
+            part.rlike(f"^{_LONG_ESCAPE}$"), F.decode(F.unhex(F.substring(part, 3, 8)), "UTF-32")
+        ).otherwise(part)
+
     def fix(token: Column) -> Column:
         quoted = token.startswith("'") | token.startswith('"')
         bare = F.regexp_replace(token, _BARE_KEY, '$1"$2"$3')
@@ -108,7 +119,9 @@ def python_literals_to_json(text: Column) -> Column:
         bare = F.regexp_replace(bare, r"\bTrue\b", "true")
         bare = F.regexp_replace(bare, r"\bFalse\b", "false")
         escaped = F.regexp_replace(token, _HEX_ESCAPE, r"$1\\u00$2")
-        return F.when(quoted, escaped).otherwise(bare)
+        parts = F.regexp_extract_all(escaped, F.lit(_STRING_PART), 1)
+        whole = F.when(token.contains("\\U"), F.array_join(F.transform(parts, character), "")).otherwise(escaped)
+        return F.when(quoted, whole).otherwise(bare)
 
     return F.when(needs_rewrite, F.array_join(F.transform(tokens, fix), "")).otherwise(
         text

@@ -278,7 +278,7 @@ def late_order_messages(spark: SparkSession, folder: str, late_after_seconds: in
     for the stream; messages with no readable order time are left out.
     """
     orders = _orders(spark, folder).where(F.col("ordered_at").isNotNull())
-    delay = F.unix_millis("pubsub_event_timestamp") / 1000 - F.unix_seconds("ordered_at")
+    delay = (F.unix_millis("pubsub_event_timestamp") - F.unix_millis("ordered_at")) / 1000
     timed = orders.select(F.to_date("ordered_at").alias("order_date"), delay.alias("delay"))
     return timed.groupBy("order_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_messages"),

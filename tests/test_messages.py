@@ -173,10 +173,16 @@ def test_python_forms_under_other_keys_are_ignored(spark):
         "{'id': 'a', 'one': ('b',), }",
         "{None: [1, 2], 'id': 'a'}",
         "{1: 'x', 'id': 'a'}",
+        "{-1.5: 'x', 1e+20: 'y', 'id': 'a'}",
         '{"id": "a", "rows": [[{"b": 1}], [{"b": 2}]]}',
         "{'id': 'a (b), }', 'x': 'None:'}",
     ]
-    assert _decoded(spark, payloads) == ["a"] * 5 + ["a (b), }"]
+    assert _decoded(spark, payloads) == ["a"] * 6 + ["a (b), }"]
+
+
+def test_long_escapes_give_the_character(spark):
+    values = ["a\U000e0001b", "\U0010ffff\\U000e0001", "\\", "\xa0\U000f0000'"]
+    assert _decoded(spark, [repr({"id": v}) for v in values]) == values
 
 
 def test_whole_numbers_end_where_the_text_ends(spark):

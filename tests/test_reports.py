@@ -2,6 +2,7 @@
 on the small tables and on the copy with NULLs and repeated keys."""
 
 import collections
+import math
 import os
 
 import pytest
@@ -210,22 +211,61 @@ def test_item_quarantine_matches_python(spark, folder, decoded):
     assert bag(usable(classified, ITEM_COLUMNS).collect()) == bag(kept)
 
 
+def _order_reason(message, timestamp):
+    reason = _item_reason(message)
+    if reason is not None:
+        return reason
+    from helpers import parse_payload
+
+    record, typed = parse_payload(message), staged_order(message, timestamp)
+    names = ("ordered_at", "subtotal", "tax_paid", "order_total")
+    bad = any(record.get(name) is not None and value is None for name, value in zip(names, typed[4:]))
+    return "bad_value" if bad else None
+
+
+def test_order_quarantine_matches_python(spark, folder):
+    from larder.operators.quarantine import classify_orders, quarantined, usable
+    from larder.plans.staging import ORDER_COLUMNS
+
+    raw = read_raw(spark, folder, "raw_order_messages")
+    classified = classify_orders(raw)
+    want = [(bytes(m), t, _order_reason(m, t)) for m, t in raw.collect()]
+    assert bag(quarantined(classified).collect()) == bag(w for w in want if w[2] is not None)
+    kept = [staged_order(m, t) for m, t, reason in want if reason is None]
+    assert bag(usable(classified, ORDER_COLUMNS).collect()) == bag(kept)
+
+
+def test_merged_orders_match_python(spark, folder, decoded, tmp_path):
+    from larder.lake import Lake
+    from larder.plans.models import MERGED_ORDERS, merge_staged_orders
+
+    spark.sql(f"DROP TABLE IF EXISTS {MERGED_ORDERS}")  # else the rows of an earlier folder stay
+    got = merge_staged_orders(spark, folder, Lake(str(tmp_path))).select(*staging.ORDER_COLUMNS)
+    assert bag(got.collect()) == bag(_latest(decoded[1]).values())
+
+
 def test_late_order_messages(spark, folder, decoded):
     _, orders = decoded
     want = collections.Counter()
     late = collections.Counter()
     early = collections.Counter()
+    delays = collections.defaultdict(list)
     for r in orders:
         if r[4] is None:
             continue
         d = (r[0] - r[4]).total_seconds()
         want[r[4].date()] += 1
+        delays[r[4].date()].append(d)
         late[r[4].date()] += d > 3600
         early[r[4].date()] += d < 0
     got = {r.order_date: r for r in reports.late_order_messages(spark, folder).collect()}
     assert {k: v.n_messages for k, v in got.items()} == dict(want)
     assert {k: v.n_late for k, v in got.items()} == {k: late[k] for k in want}
     assert {k: v.n_before_order for k, v in got.items()} == {k: early[k] for k in want}
+    for day, found in delays.items():
+        found.sort()
+        assert got[day].max_delay_seconds == pytest.approx(found[-1])
+        assert got[day].p99_delay_seconds == pytest.approx(found[math.ceil(0.99 * len(found)) - 1])
 
 
 def test_store_opening_and_total_checks(spark, folder, decoded):
