@@ -237,9 +237,9 @@ def test_order_quarantine_matches_python(spark, folder):
 
 def test_merged_orders_match_python(spark, folder, decoded, tmp_path):
     from larder.lake import Lake
-    from larder.plans.models import MERGED_ORDERS, merge_staged_orders
+    from larder.plans.models import MERGED_DB, MERGED_ORDERS, merge_staged_orders
 
-    spark.sql(f"DROP TABLE IF EXISTS {MERGED_ORDERS}")  # else the rows of an earlier folder stay
+    spark.sql(f"DROP TABLE IF EXISTS {MERGED_DB}.{MERGED_ORDERS}")  # else the rows of an earlier folder stay
     got = merge_staged_orders(spark, folder, Lake(str(tmp_path))).select(*staging.ORDER_COLUMNS)
     assert bag(got.collect()) == bag(_latest(decoded[1]).values())
 
