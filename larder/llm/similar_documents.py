@@ -198,7 +198,8 @@ def link_similar_documents(
     roots = components(links).withColumnsRenamed({"node": "set_key"})
     grouped = rows.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     doc_id = F.when(F.col("id_key") != NO_ID, F.col("id_key"))
-    names = grouped.where("n_shingles > 0").groupBy("root").agg(F.min(doc_id).alias("component_id"))
+    # Stored, so that Spark can split a large component in the join that follows.
+    names = stored(grouped.where("n_shingles > 0").groupBy("root").agg(F.min(doc_id).alias("component_id")))
     return grouped.join(names, "root", "left").select(
         "id_key",
         "text_key",
