@@ -4,7 +4,8 @@ Documents with equal shingle sets stand for one another. Signatures then bring
 together all sets that could be similar, and each such family is joined with a
 token-group matrix: sets are laid in groups of similar ones, the matrix holds the
 union of every group's shingles, and a set is compared only with groups that share
-enough shingles with it.
+enough shingles with it. In a large family, sets that link with its centre are
+joined first, as they need no comparison with one another.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from larder.llm.work import NO_ID, stored, with_keys
 # pair of similarity 0.85 shares none with a chance of 6 in 100 billion.
 BANDS, ROWS = 32, 4
 
-# Sets compared in one task at most twice this many; larger families are split.
+# A task compares about twice this many sets at most; larger families are split.
 BLOCK_SETS = 4096
 
 # Sets in one group of the token-group matrix.
@@ -134,6 +135,62 @@ def link_sets(tokens: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarra
     return root
 
 
+def near_centres(texts: DataFrame, families: DataFrame, percent: int, size: int, block_sets: int) -> DataFrame:
+    """``set_key, centre`` of the sets that link with the centre of their family,
+    for families of more than ``block_sets`` sets. The centre is one of the sets,
+    and links with itself."""
+    large = stored(
+        families.groupBy("family")
+        .agg(F.count("*").alias("n"), F.min(F.struct("set_key", "id_key", "text_key")).alias("first"))
+        .where(F.col("n") > block_sets)
+        .select("family", F.col("first.set_key").alias("centre"), "first.id_key", "first.text_key")
+    )
+    if large.isEmpty():
+        return large.select(F.col("centre").alias("set_key"), "centre")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            hashes, counts = shingle_sets(Texts.of(piece.column("text")), size)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            centres = piece.column("centre_text").dictionary_encode()
+            at = centres.indices.to_numpy(zero_copy_only=False)
+            wanted, widths = shingle_sets(Texts.of(centres.dictionary), size)
+            both = np.zeros(len(counts))
+            for code, own in enumerate(np.split(wanted, np.cumsum(widths)[:-1])):
+                rows = (at == code)[owner]
+                both += np.bincount(owner[rows], np.isin(hashes[rows], own), len(counts))
+            linked = pa.array(both * 100 >= percent * (counts + widths[at] - both))
+            yield piece.select(["set_key", "centre"]).filter(linked)
+
+    centres = large.join(texts, ["id_key", "text_key"]).dropDuplicates(["family"]).select("family", "centre", F.col("text").alias("centre_text"))
+    members = families.select("id_key", "text_key", "set_key", "family").join(centres.select("family"), "family", "left_semi")
+    read = texts.join(members, ["id_key", "text_key"]).join(centres, "family").select("text", "set_key", "centre", "centre_text")
+    return stored(read.mapInArrow(compare, "set_key long, centre long").distinct())
+
+
+def in_blocks(families: DataFrame, block_sets: int) -> DataFrame:
+    """Add ``low`` and ``high``, the two blocks that a task compares; a set has a
+    row for each of its tasks.
+
+    Blocks are drawn by ``set_key``, so that similar sets spread evenly. Sets with
+    a ``centre`` are linked already and have blocks of their own, the first ones;
+    no task compares two of these."""
+    sizes = families.groupBy("family").agg(
+        F.ceil(F.count("centre") / block_sets).cast("int").alias("n_near"),
+        F.ceil((F.count("*") - F.count("centre")) / block_sets).cast("int").alias("n_loose"),
+    )
+    near, loose = "cast(pmod(set_key, n_near) as int)", "cast(n_near + pmod(set_key, n_loose) as int)"
+    # A block is compared within itself wherever it meets another one.
+    tasks = "filter(sequence(0, n_near + n_loose - 1), k -> greatest(k, block) >= n_near and (k <> block or n_near + n_loose = 1))"
+    return (
+        families.join(sizes.where("n_loose > 0"), "family")
+        .withColumn("block", F.expr(f"case when centre is null then {loose} else {near} end"))
+        .withColumn("other", F.explode(F.expr(tasks)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("n_near", "n_loose", "block", "other")
+    )
+
+
 def link_similar_documents(
     docs: DataFrame, percent: int = 85, size: int = 4, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
@@ -146,8 +203,10 @@ def link_similar_documents(
     that links reach. Texts without words link with nothing. Rows without an id
     take part, but give no component its name.
 
-    A family of more than ``block_sets`` different sets is cut into blocks, and
-    every two blocks are compared in a task of their own.
+    In a family of more than ``block_sets`` different sets, all are first compared
+    with one of them, its centre. Only if some do not link with it is the family cut
+    into blocks: every two blocks are then compared in a task of their own, unless
+    all their sets link with the centre.
     """
     if percent < 85:
         raise ValueError("the signatures find all pairs only from 85 percent on")
@@ -165,11 +224,9 @@ def link_similar_documents(
         .join(sets, "set_key")
         .select("set_key", "family", "first.*", F.col("bands")[0].alias("place"))
     )
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("n_blocks"))
-    # A set of block b goes to the tasks (b, k) and (k, b) of all blocks k.
-    placed = families.join(blocks, "family").withColumn("block", F.expr("cast(pmod(place, n_blocks) as int)")).select(
-        "id_key", "text_key", "set_key", "family", "place", "block", F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("other")
-    )
+    texts = with_keys(docs).select("id_key", "text_key", "text")
+    near = near_centres(texts, families, percent, size, block_sets)
+    placed = in_blocks(families.join(near, "set_key", "left"), block_sets)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -187,15 +244,14 @@ def link_similar_documents(
         moved = root != np.arange(len(root))
         return pa.table({"left": keys[moved], "right": keys[root[moved]]})
 
-    texts = with_keys(docs).select("id_key", "text_key", "text")
     links = (
         texts.join(placed, ["id_key", "text_key"])
-        .select("text", "set_key", "family", "place", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("text", "set_key", "family", "place", "low", "high")
         .mapInArrow(shingle, "set_key long, family long, place long, low int, high int, shingles array<long>")
         .groupBy("family", "low", "high")
         .applyInArrow(link, "left long, right long")
     )
-    roots = components(links).withColumnsRenamed({"node": "set_key"})
+    roots = components(links.union(near)).withColumnsRenamed({"node": "set_key"})
     grouped = rows.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     doc_id = F.when(F.col("id_key") != NO_ID, F.col("id_key"))
     # Stored, so that Spark can split a large component in the join that follows.

@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 from conftest import prose
+from pyspark.sql import functions as F
 
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.repeated_passages import remove_repeated_passages
-from larder.llm.similar_documents import link_similar_documents
+from larder.llm.similar_documents import in_blocks, link_similar_documents, sketch
 from larder.llm.work import NO_ID
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -95,6 +96,34 @@ def test_similar_documents(docs, block_sets):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
+def variants(spark, n, changes):
+    """Texts made up for the tests: one template of 300 words, each text with some
+    of them changed; ``changes`` are the numbers of changed words, taken in turn."""
+    words = prose(7, 300).split(" ")
+    rows = []
+    for i in range(n):
+        changed = changes[i % len(changes)]
+        places = {(i * 37 + k * 300 // changed) % 300 for k in range(changed)}
+        rows.append((i, " ".join(f"new{i}" if at in places else word for at, word in enumerate(words))))
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_blocks_of_a_template_family_are_even(spark):
+    sets = sketch(variants(spark, 400, [1]), 4)
+    family = sets.select("set_key", F.lit(1).alias("family"), F.col("bands")[0].alias("place"), F.lit(None).cast("long").alias("centre"))
+    tasks = in_blocks(family, 50).groupBy("low", "high").count().collect()
+    assert len(tasks) == 8 * 7 / 2
+    assert max(task["count"] for task in tasks) < 1.5 * 2 * 50
+
+
+def test_family_larger_than_a_block(spark):
+    # Texts with one changed word link with each other and with those with four.
+    # Texts with eight link with none.
+    found = link_similar_documents(variants(spark, 60, [1, 4, 8]), block_sets=10).collect()
+    assert len({row.component_id for row in found if row.doc_id % 3 < 2}) == 1
+    assert all(row.component_id == row.doc_id for row in found if row.doc_id % 3 == 2)
+
+
 def test_empty_tables(empty):
     assert remove_repeated_passages(empty, 30).count() == 0
     assert drop_repeated_lines(empty).count() == 0
