@@ -27,8 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of similar ones, that with the smallest id.
-    Texts without words are similar to none."""
-    return attach(docs, first_of_each_component(link_similar_documents(docs))).select("row.*")
+    Similar documents share at least 80% of their runs of five words. Texts without
+    words are similar to none."""
+    linked = link_similar_documents(docs, percent=80, size=5)
+    return attach(docs, first_of_each_component(linked)).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ from larder.llm.texts import IS_SPACE, Texts, gram_hashes, mix, pieces, span_has
 from larder.llm.work import NO_ID, stored, with_keys
 
 # Two sets share a signature if four of their minima agree. With 32 signatures, a
-# pair of similarity 0.85 shares none with a chance of 6 in 100 billion.
+# pair of similarity 0.85 shares none with a chance of 6 in 100 billion, and one of
+# 0.80 with a chance of 5 in 100 million.
 BANDS, ROWS = 32, 4
 
 # A task compares about twice this many sets at most; larger families are split.
@@ -198,7 +199,7 @@ def link_similar_documents(
     n_shingles`` and ``component_id``, one row per input row.
 
     Documents link when the shingles of ``size`` words they share make up at least
-    ``percent`` of all they have together, for ``percent`` of 85 or more.
+    ``percent`` of all they have together, for ``percent`` of 80 or more.
     Linked documents share a ``component_key``; ``component_id`` is the smallest id
     that links reach. Texts without words link with nothing. Rows without an id
     take part, but give no component its name.
@@ -208,8 +209,8 @@ def link_similar_documents(
     into blocks: every two blocks are then compared in a task of their own, unless
     all their sets link with the centre.
     """
-    if percent < 85:
-        raise ValueError("the signatures find all pairs only from 85 percent on")
+    if percent < 80:
+        raise ValueError("the signatures find all pairs only from 80 percent on")
     rows = stored(sketch(docs, size))
     sets = stored(
         rows.where("n_shingles > 0")
