@@ -1,11 +1,13 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``benchmark``.
+"""Corpus jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
-Each function takes a session and the folder that holds the tables as Parquet,
-and returns one row per document.
+Each function takes a session and the folder that holds the tables as Parquet.
+Most return one row per document.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from larder.llm import (
     boosted_rules,
     discriminant,
     language_cnn,
+    language_model,
+    lexical_search,
     line_dedup,
     mixing,
     phrase_index,
@@ -20,6 +24,7 @@ from larder.llm import (
     sharding,
     similar_documents,
     toxic_spans,
+    vector_clusters,
 )
 from larder.llm.work import NO_ID
 
@@ -120,3 +125,25 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     more than once."""
     found = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), 200, keep_first=False)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item."""
+    found = lexical_search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 50)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is, by the words of the corpus and by their pieces.
+    The piece vocabulary is in the folder that TOKENIZER_DIR names."""
+    number = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8"))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = language_model.score_documents(table(spark, folder, "documents"), number % 7 != 2, vocabulary)
+    return found.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 40 clusters."""
+    return vector_clusters.cluster_vectors(table(spark, folder, "embeddings"))

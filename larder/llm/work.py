@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,19 @@ from pyspark.sql.window import Window
 from larder.session import checkpoint_dir
 
 
+# Folders of the tables stored while stored_alone runs.
+_stored_on_the_way: ContextVar[list[str] | None] = ContextVar("stored_on_the_way", default=None)
+
+
+def _path(spark: SparkSession, folder: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def work_folder(spark: SparkSession) -> str:
     """A new folder below the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``). It is removed when the session ends. A local
-    session without that setting gets a temporary one."""
+    (``spark.checkpoint.dir``). It is removed when the session's process ends. A
+    local session without that setting gets a temporary one."""
     root = checkpoint_dir(spark)
     if root is None:
         if not spark.sparkContext.master.split("[")[0] == "local":
@@ -23,19 +34,50 @@ def work_folder(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
         root = spark.sparkContext.getCheckpointDir()
     folder = f"{root.rstrip('/')}/work-{uuid.uuid4().hex}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    files, path = _path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)  # does nothing for a folder that is not there yet
+    made = _stored_on_the_way.get()
+    if made is not None:
+        made.append(folder)
     return folder
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write a table to shared storage and read it back, so that later steps
     neither recompute it nor depend on the executors that made it."""
-    folder = work_folder(frame.sparkSession)
+    folder = f"{work_folder(frame.sparkSession)}/table"
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def stored_parts(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Write tables of one schema to shared storage, each before the next is asked
+    for, and read them as one."""
+    folder = f"{work_folder(spark)}/table"
+    spark.createDataFrame([], schema).write.parquet(folder)
+    for frame in frames:
+        frame.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def stored_alone(make: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``make`` returns, and delete those stored on the way."""
+    outside = _stored_on_the_way.get()
+    made: list[str] = []
+    _stored_on_the_way.set(made)
+    try:
+        frame = make()
+        _stored_on_the_way.set(outside)
+        result = stored(frame)
+    finally:
+        _stored_on_the_way.set(outside)
+    for folder in made:
+        files, path = _path(result.sparkSession, folder)
+        files.delete(path, True)
+    return result
+
+
 # Stands for a missing document id in keys.
 NO_ID = -(1 << 63)
 
