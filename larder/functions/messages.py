@@ -65,6 +65,20 @@ _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 _LONG_ESCAPE = r"\\U(?:000[1-9a-fA-F]|0010)[0-9a-fA-F]{4}"
 _STRING_PART = rf"(?s)({_LONG_ESCAPE}|\\.|[^\\]++|\\)"
 
+# Forms that Python writes and JSON has no like of. A set or tuple here holds no
+# dict, so it has no colon outside its strings; a tuple may hold others.
+_CLOSED_STRING = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+_FLAT = rf"(?:[^'\":(){{}}\[\]]++|{_CLOSED_STRING})"
+_TUPLE = rf"\((?:{_FLAT}|\((?:{_FLAT}|\({_FLAT}*+\))*+\))*+\)"
+_SET = rf"\{{(?:{_FLAT}|{_TUPLE})++\}}"
+_COMPLEX = r"\(?[-+]?[0-9][-+0-9.e]*j\)?"
+_PYTHON_TOKEN = rf"(?s)({_SET}|\([-+0-9.e]++j\)|{_TUPLE}(?=\s*+:)|[bB]?{_CLOSED_STRING}|[^'\"{{(bB]++|.)"
+_NOT_FINITE = r"(?<![\w.])-?(?:nan|inf)\b"
+
+# A number of a parsed record that was not written as a whole one.
+_FRACTION = r"""^(?:-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")$"""
+_BARE_NUMBER = r"(?<![\w.+-])(-?[0-9][-+0-9.eE]*)"
+
 _WHOLE_NUMBER = r"^-?[0-9]+\z"
 _ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -128,6 +142,40 @@ def python_literals_to_json(text: Column) -> Column:
     )
 
 
+def rare_python_literals(text: Column) -> Column:
+    """Rewrite Python forms that ``python_literals_to_json`` leaves as they are.
+
+    Sets, complex numbers, ``nan`` and ``inf`` become ``None``, and tuples used as
+    keys some text. Bytes become strings, digits lose the underscores between them,
+    and tabs inside strings are escaped.
+    """
+
+    def fix(token: Column) -> Column:
+        bare = F.regexp_replace(token, _COMPLEX, "None")
+        bare = F.regexp_replace(bare, _NOT_FINITE + r"(?=\s*:)", "'number'")
+        bare = F.regexp_replace(bare, _NOT_FINITE, "None")
+        bare = F.regexp_replace(bare, r"(?<=[0-9])_(?=[0-9])", "")
+        string = F.replace(F.ltrim(token, F.lit("bB")), F.lit("\t"), F.lit("\\t"))
+        whole = F.length(token) > 1
+        return (
+            F.when(whole & token.startswith("{"), F.lit("None"))
+            .when(whole & token.startswith("("), F.when(token.rlike(f"^{_COMPLEX}$"), F.lit("None")).otherwise(F.lit("'tuple'")))
+            .when(token.rlike("""^[bB]?['"]"""), string)
+            .otherwise(bare)
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PYTHON_TOKEN), 1), fix), "")
+
+
+def numbers_as_text(json_text: Column) -> Column:
+    """Put the numbers of a record in quotes, which keeps every digit as written."""
+    tokens = F.regexp_extract_all(json_text, F.lit(_TOKEN), 1)
+    quoted = lambda t: t.startswith("'") | t.startswith('"')
+    return F.array_join(
+        F.transform(tokens, lambda t: F.when(quoted(t), t).otherwise(F.regexp_replace(t, _BARE_NUMBER, '"$1"'))), ""
+    )
+
+
 def parse_record(json_text: Column, fields: Sequence[str], as_variant: bool = False) -> Column:
     """Parse record text (JSON, after ``python_literals_to_json``) into a
     struct with one field per name; NULL unless the text is exactly one record.
@@ -165,13 +213,15 @@ def scalar_text(raw: Column, json_text: Column, field: str) -> Column:
 
     ``raw`` is the field as parsed to text. Only a value starting with ``{``
     or ``[`` can be an object or a list, so only those rows parse the record
-    again to learn the value's JSON type.
+    again to learn the value's JSON type. A value that looks like a fraction is read
+    again too, since parsing rounds numbers.
     """
     first = F.substring(raw, 1, 1)
-    return F.when(
-        (first == "{") | (first == "["),
-        F.when(~_is_container(json_text, field), raw),
-    ).otherwise(raw)
+    return (
+        F.when((first == "{") | (first == "["), F.when(~_is_container(json_text, field), raw))
+        .when(raw.rlike(_FRACTION), parse_record(numbers_as_text(json_text), [field])[field])
+        .otherwise(raw)
+    )
 
 
 def whole_number(text: Column) -> Column:
@@ -218,6 +268,12 @@ def decoded_fields(
     d = df.select(*keep, text.alias("_text"))
     d = d.select("*", python_literals_to_json(F.col("_text")).alias("_json"))
     d = d.select("*", parse_record(F.col("_json"), fields).alias("_record"))
+    # Only text that could not be read is searched for rare forms and read again.
+    unread = F.col("_record").isNull() & F.btrim("_text", F.lit(" \t\r\n")).endswith("}")
+    rewritten = python_literals_to_json(rare_python_literals(F.col("_text")))
+    d = d.select(*keep, "_text", "_record", unread.alias("_unread"), F.when(unread, rewritten).otherwise(F.col("_json")).alias("_json"))
+    again = F.when(F.col("_unread"), parse_record(F.col("_json"), fields)).otherwise(F.col("_record"))
+    d = d.select(*keep, "_text", "_json", again.alias("_record"))
     d = d.select("*", is_record(F.col("_text"), F.col("_record")).alias("_is_record"))
     d = d.select(
         *keep,

@@ -28,6 +28,7 @@ from larder.plans.staging import (
     STAGED_CUSTOMERS,
     STAGED_ITEMS,
     STAGED_ORDERS,
+    message_keys,
     stage_customers,
     stage_items,
     stage_orders,
@@ -43,6 +44,14 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return stage_orders(read_messages(spark, folder, "raw_order_messages"))
 
 
+def _item_keys(spark: SparkSession, folder: str, field: str) -> DataFrame:
+    return message_keys(read_messages(spark, folder, "raw_item_messages"), field)
+
+
+def _order_keys(spark: SparkSession, folder: str, field: str) -> DataFrame:
+    return message_keys(read_messages(spark, folder, "raw_order_messages"), field)
+
+
 def _customers(spark: SparkSession, folder: str) -> DataFrame:
     return stage_customers(read_raw(spark, folder, "raw_customers"))
 
@@ -52,12 +61,12 @@ def _customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique_item_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded item ids held by more than one envelope, with their counts."""
-    return check_unique(_items(spark, folder).select("id"), "id")
+    return check_unique(_item_keys(spark, folder, "id"), "id")
 
 
 def check_unique_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded order ids held by more than one envelope, with their counts."""
-    return check_unique(_orders(spark, folder).select("id"), "id")
+    return check_unique(_order_keys(spark, folder, "id"), "id")
 
 
 def check_unique_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +150,8 @@ def check_report_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Failures and pass or fail of the checks on the staged models' keys."""
     models = {
         STAGED_CUSTOMERS: _customers(spark, folder).select("customer_id"),
-        STAGED_ITEMS: _items(spark, folder).select("id"),
-        STAGED_ORDERS: _orders(spark, folder).select("id"),
+        STAGED_ITEMS: _item_keys(spark, folder, "id"),
+        STAGED_ORDERS: _order_keys(spark, folder, "id"),
     }
     return run_checks(models, STAGED_CHECKS)
 
@@ -180,15 +189,15 @@ def merge_supplies(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_item_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids named by items that no order message carries."""
     return orphan_keys(
-        _items(spark, folder).select("order_id"), "order_id",
-        _orders(spark, folder).select("id"), "id", "n_items",
+        _item_keys(spark, folder, "order_id"), "order_id",
+        _order_keys(spark, folder, "id"), "id", "n_items",
     )
 
 
 def orphan_item_skus(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs named by items that no product row carries."""
     return orphan_keys(
-        _items(spark, folder).select("sku"), "sku",
+        _item_keys(spark, folder, "sku"), "sku",
         read_raw(spark, folder, "raw_products"), "sku", "n_items",
     )
 
@@ -196,7 +205,7 @@ def orphan_item_skus(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_order_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids named by orders that the customers table lacks."""
     return orphan_keys(
-        _orders(spark, folder).select("customer_id"), "customer_id",
+        _order_keys(spark, folder, "customer_id"), "customer_id",
         read_raw(spark, folder, "raw_customers"), "string_field_0", "n_orders",
     )
 
@@ -204,7 +213,7 @@ def orphan_order_customers(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_order_stores(spark: SparkSession, folder: str) -> DataFrame:
     """Store ids named by orders that the stores table lacks."""
     return orphan_keys(
-        _orders(spark, folder).select("store_id"), "store_id",
+        _order_keys(spark, folder, "store_id"), "store_id",
         read_raw(spark, folder, "raw_stores"), "id", "n_orders",
     )
 
@@ -309,12 +318,12 @@ def approx_profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_item_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Envelopes, envelopes with no id, and estimated distinct item ids."""
-    return approx_distinct_keys(_items(spark, folder).select("id"), "id")
+    return approx_distinct_keys(_item_keys(spark, folder, "id"), "id")
 
 
 def approx_distinct_order_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Envelopes, envelopes with no id, and estimated distinct order ids."""
-    return approx_distinct_keys(_orders(spark, folder).select("id"), "id")
+    return approx_distinct_keys(_order_keys(spark, folder, "id"), "id")
 
 
 def preview_products(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

@@ -28,6 +28,7 @@ SECOND_MODEL = "my_second_dbt_model"
 
 ITEM_COLUMNS = ("pubsub_event_timestamp",) + ITEM_FIELDS
 ORDER_COLUMNS = ("pubsub_event_timestamp",) + ORDER_FIELDS
+_AMOUNTS = ("subtotal", "tax_paid", "order_total")
 
 
 def merged_columns(staged_columns: tuple[str, ...]) -> tuple[str, ...]:
@@ -35,7 +36,6 @@ def merged_columns(staged_columns: tuple[str, ...]) -> tuple[str, ...]:
     event time of the winning message."""
     fields = tuple(c for c in staged_columns if c not in ("id", "pubsub_event_timestamp"))
     return ("id",) + fields + ("pubsub_event_timestamp",)
-_AMOUNTS = ("subtotal", "tax_paid", "order_total")
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
@@ -56,6 +56,12 @@ def stage_items(envelopes: DataFrame, strict: bool = True) -> DataFrame:
     return d.select(*stage_items_columns())
 
 
+def message_keys(envelopes: DataFrame, *fields: str) -> DataFrame:
+    """Only the named text fields of item or order envelopes, one row per envelope.
+    The other fields are not parsed."""
+    return decoded_fields(envelopes, fields).select(*[F.col(f"_s_{f}").alias(f) for f in fields])
+
+
 def stage_items_columns() -> list[Column]:
     """Staged item columns over rows decoded by ``decoded_fields``."""
     return [

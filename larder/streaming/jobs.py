@@ -174,6 +174,42 @@ def dedupe_stream(
     )
 
 
+def reduce_stream(
+    rows: DataFrame,
+    table: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    view_sql: str,
+    checkpoint: str,
+    location: str,
+    trigger: str = AVAILABLE_NOW,
+    rewrite_every: int = 100,
+) -> StreamingQuery:
+    """Keep ``table`` up to date with a stream whose rows can be reduced in parts.
+
+    ``reduce`` merges rows with the same key and keeps their columns, so reducing
+    reduced parts equals reducing all rows at once. Each micro-batch is reduced and
+    appended to ``<table>_changes``, and ``table`` is the view ``view_sql`` over it.
+    After every ``rewrite_every`` micro-batches the changes are reduced together,
+    which keeps reads fast. Older rewrites of this run are removed, except the last
+    but one, which readers may still have open.
+    """
+    spark = rows.sparkSession
+    changes = f"{table}_changes"
+    rewritten: list[str] = []
+
+    def rewrite(batch_id: int) -> None:
+        if (batch_id + 1) % rewrite_every:
+            return
+        materialize_table(reduce(spark.table(changes)), changes, location)
+        rewritten.append(table_location(spark, changes))
+        if len(rewritten) > 2:
+            remove_own_folder(spark, rewritten.pop(0))
+
+    prepare_for_streams(spark, changes, rows.schema, f"{location}/first")
+    materialize_view(spark, view_sql, table)
+    return append_stream_to_table(rows, changes, checkpoint, None, trigger, reduce, rewrite)
+
+
 def merge_stream(
     stream: DataFrame,
     decode: Callable[[DataFrame], DataFrame],
@@ -187,36 +223,18 @@ def merge_stream(
     rewrite_every: int = 100,
 ) -> StreamingQuery:
     """Upsert each micro-batch into ``table`` by ``key``, the latest version
-    winning (see ``latest_by_key``).
-
-    A micro-batch is reduced to one row per key and appended to
-    ``<table>_changes``; ``table`` is a view that shows the latest row of each
-    key. After every ``rewrite_every`` micro-batches the changes are rewritten
-    to one row per key, which keeps reads fast. Older rewrites of this run are
-    removed, except the last but one, which readers may still have open.
+    winning (see ``latest_by_key`` and ``reduce_stream``).
 
     The result ignores arrival order and repeats, so a replayed micro-batch
     changes nothing and a late row with an older time never replaces a newer one.
     """
-    spark = stream.sparkSession
-    changes = f"{table}_changes"
-    rewritten: list[str] = []
 
     def latest(rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, key, time_col, columns)
 
-    def rewrite(batch_id: int) -> None:
-        if (batch_id + 1) % rewrite_every:
-            return
-        materialize_table(latest(spark.table(changes)), changes, location)
-        rewritten.append(table_location(spark, changes))
-        if len(rewritten) > 2:
-            remove_own_folder(spark, rewritten.pop(0))
-
+    view = latest_by_key_sql(f"{table}_changes", key, time_col, columns)
     rows = decode(stream).select(*columns)
-    prepare_for_streams(spark, changes, rows.schema, f"{location}/first")
-    materialize_view(spark, latest_by_key_sql(changes, key, time_col, columns), table)
-    return append_stream_to_table(rows, changes, checkpoint, None, trigger, latest, rewrite)
+    return reduce_stream(rows, table, latest, view, checkpoint, location, trigger, rewrite_every)
 
 
 def merge_into_table(

@@ -189,3 +189,40 @@ def test_whole_numbers_end_where_the_text_ends(spark):
     row = spark.createDataFrame([("12\n", "12")], "a string, b string")
     found = row.select(messages.whole_number(F.col("a")), messages.whole_number(F.col("b"))).first()
     assert tuple(found) == (None, 12)
+
+
+def test_rare_python_forms_under_other_keys_are_ignored(spark):
+    values = [
+        {"x", "y's"}, {1, 2}, {("a", (1, "b")), None}, b"x", b'q"', float("nan"), float("-inf"), 3 + 4j, 2j, [{"x"}], {"d": {7}},
+        "a (b: {c}) nan b'x' 1_000 {'",
+    ]
+    payloads = [repr({"id": "a", "other": value}) for value in values]
+    payloads += [repr({"other": value, "id": "a"}) for value in values]
+    payloads += [repr({key: 1, "id": "a"}) for key in [(1, "b"), ("x", (2, 3)), b"k", float("inf"), 1j]]
+    payloads += ["{'id': 'a', 'n': 1_000}", "{'id': 'a', 's': 'one\ttwo'}", "{'id': 'a', None: {'x'}, 't': (1,)}"]
+    assert _decoded(spark, payloads) == ["a"] * len(payloads)
+
+
+def test_values_beside_rare_forms_stay_as_written(spark):
+    values = ["nan", "{'x'}", "b'x'", "(1+2j)", "1_000", "one\ttwo", "(1, 2): inf"]
+    assert _decoded(spark, [repr({"id": v, "t": {"x"}}) for v in values]) == values
+
+
+def test_rare_forms_do_not_make_records_of_broken_text(spark):
+    # Deliberately broken payloads, made up for the test.
+    payloads = ["{'id': 'a', 't': {'x'}", "{'id': 'a' b'x'}", "{'x', 'y'}", "{'id': 'a', 't': {'x'}} more }", "{nan}"]
+    assert _decoded(spark, payloads) == [None] * len(payloads)
+
+
+def test_numbers_keep_their_digits(spark):
+    numbers = ["1e5", "1.50", "12345678901234.123456789012", "-0.10", "12345678901234567890123", "7", "1E400"]
+    payloads = [f'{{"id": {n}, "list": [1.5, 2], "sku": "2.50"}}' for n in numbers]
+    assert _decoded(spark, payloads) == numbers
+    assert _decoded(spark, ['{"id": "1.50"}', '{"id": [1.5]}', "{'id': '1.0 x', 'n': 2.5}"]) == ["1.50", None, "1.0 x"]
+
+
+def test_only_the_fields_asked_for_are_parsed(spark):
+    from larder.plans.staging import message_keys
+
+    plan = message_keys(envelopes(spark, ["{'id': 'a'}"]), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "id" in plan and "customer_id" not in plan and "sku" not in plan
