@@ -123,3 +123,47 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """``cohort_retention`` over the raw layer in ``folder``."""
     return cohort_retention(latest_orders(spark, folder))
+
+
+def subtotals(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Items, orders and customers by order day, store and product type, with every
+    subtotal.
+
+    ``all_days``, ``all_stores`` and ``all_types`` tell a subtotal from rows whose
+    value is unknown; both have NULL there. Of several types of a SKU the smallest
+    counts. Items of unknown orders are left out.
+
+    Items are first counted per order and type. Each order then has one row per
+    type, and one in all for the subtotals over types, so orders are counted and
+    never compared.
+    """
+    types = products.groupBy("sku").agg(F.min(F.lower("type")).alias("product_type"))
+    placed = orders.select(F.col("id").alias("order_id"), F.to_date("ordered_at").alias("order_day"), "store_id", "customer_id")
+    lines = items.where("order_id is not null").groupBy("order_id", "sku").agg(F.count("*").alias("items"))
+    typed = lines.join(types, "sku", "left").groupBy("order_id", "product_type").agg(F.sum("items").alias("items"))
+    by_type = typed.join(placed, "order_id")
+    by_order = by_type.groupBy("order_id", "order_day", "store_id", "customer_id").agg(F.sum("items").alias("items"))
+
+    def summed(rows: DataFrame, *kept: str) -> DataFrame:
+        day, place = F.col("order_day"), F.col("store_id")
+        kinds = [F.col(c) for c in kept]
+        sets = [[day, place, *kinds], [day, *kinds], [place, *kinds], kinds]
+        return rows.groupingSets(sets, day, place, *kinds).agg(
+            F.grouping("order_day").cast("boolean").alias("all_days"),
+            F.grouping("store_id").cast("boolean").alias("all_stores"),
+            F.sum("items").alias("items"),
+            F.count("*").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+
+    parts = (
+        summed(by_type, "product_type").withColumn("all_types", F.lit(False)),
+        summed(by_order).withColumns({"product_type": F.lit(None).cast("string"), "all_types": F.lit(True)}),
+    )
+    columns = ["order_day", "store_id", "product_type", "all_days", "all_stores", "all_types", "items", "orders", "customers"]
+    return parts[0].select(columns).union(parts[1].select(columns))
+
+
+def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """``subtotals`` over the raw layer in ``folder``."""
+    return subtotals(latest_items(spark, folder), latest_orders(spark, folder), read_raw(spark, folder, "raw_products"))

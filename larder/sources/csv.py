@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from larder.sources.tables import remove_own_folder
+from larder.sources.tables import move, path_exists
 
 _COMMON = {
     "header": "true",
@@ -134,18 +134,24 @@ def write_csv(df: DataFrame, dest: str, mode: str = "overwrite") -> None:
 def land_snapshot(spark: SparkSession, src: str, dest: str, multi_line: bool = False) -> int:
     """Put the source snapshot's values at the landing path; return the rows.
 
-    The source is read once, in full, into a copy beside the landing path. Only
-    then is the landed snapshot replaced, from that copy, so an unreadable source
-    fails the job and leaves the landed snapshot as it was. The landed snapshot
-    is a CSV folder written in parallel.
+    The source is read once, in full, into a new CSV folder beside the landing path.
+    Only then do the two change places, so a source that cannot be read, or a write
+    that fails, leaves the landed snapshot as it was. The replaced snapshot stays
+    beside the new one, in a folder whose name starts with ``_replaced``.
     """
     df = scan_csv_strings(spark, src, fill_empty=False, multi_line=multi_line)
-    copy = f"{dest.rstrip('/')}.copy-{uuid.uuid4().hex}"
-    landed = Observation(f"landed_{uuid.uuid4().hex}")
+    parent, name = dest.rstrip("/").rsplit("/", 1)
+    run = uuid.uuid4().hex
+    fresh, replaced = f"{parent}/_landing-{run}-{name}", f"{parent}/_replaced-{run}-{name}"
+    landed = Observation(f"landed_{run}")
+    write_csv(df.observe(landed, F.count(F.lit(1)).alias("n_rows")), fresh, "errorifexists")
+    former = path_exists(spark, dest)
+    if former:
+        move(spark, dest, replaced)
     try:
-        rows = df.toDF(*positional_names(len(df.columns)))
-        rows.observe(landed, F.count(F.lit(1)).alias("n_rows")).write.parquet(copy)
-        write_csv(spark.read.parquet(copy).toDF(*df.columns), dest)
-    finally:
-        remove_own_folder(spark, copy)
+        move(spark, fresh, dest)
+    except Exception:
+        if former:
+            move(spark, replaced, dest)
+        raise
     return int(landed.get["n_rows"])

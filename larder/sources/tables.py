@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +67,7 @@ def materialize_table(
     the table at it, so readers see the old rows or the new rows, never a
     mix, and a model may even read the table it replaces. The table is dropped
     and created again only when its columns or buckets change. Old versions stay
-    until a retention job removes them.
+    until ``remove_old_versions`` is called.
 
     With ``bucket_by`` the table is stored in ``buckets`` hash buckets of that
     column, so a later join or aggregate on it (such as the next upsert) reads
@@ -74,6 +76,7 @@ def materialize_table(
     spark = df.sparkSession
     ensure_database(spark, name)
     path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    _versions.append(TableVersion(name, path, datetime.datetime.now(datetime.timezone.utc)))
     exists = table_exists(spark, name)
     if bucket_by is None:
         df.write.mode("errorifexists").parquet(path)
@@ -105,6 +108,64 @@ def materialize_table(
     return spark.table(name)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; the target must not exist."""
+    files, source_path = _file_system(spark, source)
+    if path_exists(spark, target) or not files.rename(source_path, _file_system(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@dataclass
+class TableVersion:
+    """A table's files as one rebuild of this run wrote them."""
+
+    table: str
+    path: str
+    written_at: datetime.datetime
+
+
+# Versions written by this process and not yet removed.
+_versions: list[TableVersion] = []
+
+
+def remove_old_versions(spark: SparkSession, older_than: datetime.timedelta) -> DataFrame:
+    """Delete replaced table versions of this run; return ``table_name, written_at,
+    path, n_bytes`` of each.
+
+    A version goes once it is older than ``older_than``, so that readers that still
+    have it open can finish, and if no table in the catalog uses it. Versions that
+    other runs wrote are never touched.
+    """
+    limit = datetime.datetime.now(datetime.timezone.utc) - older_than
+    databases = [db.name for db in spark.catalog.listDatabases()]
+    names = [f"{db}.{t.name}" for db in databases for t in spark.catalog.listTables(db) if t.tableType in ("EXTERNAL", "MANAGED")]
+    used = {_plain(table_location(spark, name)) for name in names}
+    removed = []
+    for version in list(_versions):
+        if version.written_at < limit and _plain(version.path) not in used:
+            files, path = _file_system(spark, version.path)
+            if files.exists(path):
+                removed.append((version.table, version.written_at, version.path, files.getContentSummary(path).getLength()))
+                files.delete(path, True)
+            _versions.remove(version)
+    return spark.createDataFrame(removed, "table_name string, written_at timestamp, path string, n_bytes long")
+
+
+def _plain(path: str) -> str:
+    """A path without the ways to write a local one."""
+    return path.removeprefix("file:").replace("//", "/").rstrip("/")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created for intermediate results."""
     jvm = spark.sparkContext._jvm

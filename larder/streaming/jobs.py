@@ -113,16 +113,28 @@ def append_stream_to_table(
     """
     spark = stream.sparkSession
     prepare_for_streams(spark, table, stream.schema, location)
+
+    def append(batch: DataFrame, load: str) -> None:
+        append_once(each(batch), table, load)
+        spark.catalog.refreshTable(table)  # micro-batches have a session of their own
+        after(int(load.rsplit("-", 1)[1]))
+
+    return run_batches(stream, append, checkpoint, trigger)
+
+
+def run_batches(
+    stream: DataFrame, run: Callable[[DataFrame, str], None], checkpoint: str, trigger: str = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Call ``run`` with each micro-batch and its name, the same when it is replayed:
+    the stream's id and the batch number."""
     stream_id = None
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def named(batch: DataFrame, batch_id: int) -> None:
         nonlocal stream_id
         stream_id = stream_id or _stream_id(batch.sparkSession, checkpoint)
-        append_once(each(batch), table, f"{stream_id}-{batch_id}")
-        spark.catalog.refreshTable(table)  # micro-batches have a session of their own
-        after(batch_id)
+        run(batch, f"{stream_id}-{batch_id}")
 
-    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(named).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, trigger).start(), trigger)
 
 

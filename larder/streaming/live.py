@@ -3,26 +3,18 @@
 Messages arrive in any order, repeated and corrected, so a result may have to be
 changed after it was given out. Each job therefore turns its streams into changes
 that can be added up or reduced in parts; the table that readers see is a view over
-them (see ``reduce_stream``). Streaming state is keyed by order and kept for good,
-unless a limit is given.
+them (see ``reduce_stream``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from larder.plans.staging import stage_items, stage_orders
-from larder.streaming.jobs import AVAILABLE_NOW, reduce_stream
 
-HOUR_MS = 3_600_000
+from larder.plans.staging import ORDER_COLUMNS, merged_columns, stage_items, stage_orders
+from larder.sources.tables import append_once, materialize_view, prepare_for_streams
+from larder.streaming.jobs import AVAILABLE_NOW, reduce_stream, run_batches
 
 # Matches ---------------------------------------------------------------------------
 
@@ -100,90 +92,39 @@ def match_items_to_orders(
 
 # Hourly sales ------------------------------------------------------------------------
 
-_TEXTS = ("customer_id", "store_id")
-_NUMBERS = ("ordered_at", "subtotal", "tax_paid", "order_total")
-_SALE = ("hour", "store_id", "orders", "total", "totals", "late_orders")
-
-
-def _rank(version: tuple) -> tuple:
-    """Later messages rank higher, then greater values; missing ones rank lowest."""
-    return tuple((v is not None, v.encode() if isinstance(v, str) else v or 0) for v in version)
-
-
-def _sale(version: tuple, first_at: int) -> tuple | None:
-    """What an order adds to its hour and store; None if it has no time."""
-    _, _, store_id, ordered_at, _, _, total = version
-    if ordered_at is None:
-        return None
-    hour = ordered_at // HOUR_MS * HOUR_MS
-    return hour, store_id, 1, total or 0, int(total is not None), int(first_at > hour + 2 * HOUR_MS)
-
-
-def order_corrections(key: tuple, messages: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new messages of an order change in the hourly sums: its former share is
-    taken back and its new one added. State holds the latest version and the
-    earliest publish time."""
-    *latest, first_at = state.get if state.exists else (None,)
-    latest = tuple(latest)
-    former = _sale(latest, first_at) if latest else None
-    for frame in messages:
-        for at, *values in frame.drop(columns="id").itertuples(index=False, name=None):
-            texts, numbers = values[: len(_TEXTS)], values[len(_TEXTS) :]
-            version = (int(at), *texts, *(None if n is None else int(n) for n in numbers))
-            first_at = version[0] if first_at is None else min(first_at, version[0])
-            if not latest or _rank(version) > _rank(latest):
-                latest = version
-    state.update((*latest, first_at))
-    share = _sale(latest, first_at)
-    if share != former:
-        rows = [(*former[:2], *(-n for n in former[2:]))] if former else []
-        yield pd.DataFrame(rows + ([share] if share else []), columns=_SALE)
-
-
-def sales_changes(orders: DataFrame) -> DataFrame:
-    """Changes of the hourly sums, from a stream of order envelopes."""
-    staged = stage_orders(orders).where("id is not null")
-    # Numbers travel as text, since pandas has no whole numbers with gaps.
-    rows = staged.select(
-        "id",
-        F.unix_millis("pubsub_event_timestamp").cast("string").alias("at"),
-        *_TEXTS,
-        F.unix_millis("ordered_at").cast("string").alias("ordered_at"),
-        *[F.col(c).cast("string").alias(c) for c in _NUMBERS[1:]],
-    )
-    changes = rows.transform(once_per_batch).groupBy("id").applyInPandasWithState(
-        order_corrections,
-        "hour long, store_id string, orders long, total long, totals long, late_orders long",
-        "at long, customer_id string, store_id string, ordered_at long, subtotal long, tax_paid long, "
-        "order_total long, first_at long",
-        "append",
-        GroupStateTimeout.NoTimeout,
+_PUBLISHED = "pubsub_event_timestamp"
+_VERSION = [_PUBLISHED, *(c for c in merged_columns(ORDER_COLUMNS) if c not in ("id", _PUBLISHED))]
+_SUMS = ("orders", "total", "totals", "late_orders")
+
+
+def order_states(orders: DataFrame) -> DataFrame:
+    """One row per order id: its latest ``version`` and when its first message was
+    published. Rows that are such states already are merged."""
+    if "version" not in orders.columns:
+        orders = orders.select("id", F.struct(*_VERSION).alias("version"), F.col(_PUBLISHED).alias("first_at"))
+    kept = orders.where("id is not null").groupBy("id")
+    return kept.agg(F.max("version").alias("version"), F.min("first_at").alias("first_at"))
+
+
+def sales_of(states: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to the sums of its hour and store, or takes away."""
+    hour = F.date_trunc("hour", "version.ordered_at")
+    total = F.col("version.order_total")
+    late = F.col("first_at") > hour + F.expr("interval 2 hours")
+    values = (F.lit(1), F.coalesce(total, F.lit(0)), total.isNotNull(), late)
+    return states.where("version.ordered_at is not null").select(
+        hour.alias("hour_start"),
+        F.col("version.store_id").alias("store_id"),
+        *[(sign * v.cast("long")).alias(c) for v, c in zip(values, _SUMS)],
     )
-    return changes.withColumn("hour", F.timestamp_millis("hour")).withColumnRenamed("hour", "hour_start")
-
-
-def once_per_batch(rows: DataFrame) -> DataFrame:
-    """``rows`` without repeats inside an Arrow batch, so that a message copied many
-    times does not fill the task of its key."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(run, rows.schema)
-
-
-def sum_changes(changes: DataFrame) -> DataFrame:
-    """One row per hour and store."""
-    summed = [F.sum(c).alias(c) for c in ("orders", "total", "totals", "late_orders")]
-    return changes.groupBy("hour_start", "store_id").agg(*summed)
 
 
-def hourly_sales_sql(source: str) -> str:
-    return (
-        "SELECT hour_start, store_id, sum(orders) AS orders, if(sum(totals) > 0, sum(total), NULL) AS order_total, "
-        f"sum(late_orders) AS late_orders FROM {source} GROUP BY hour_start, store_id HAVING sum(orders) > 0"
-    )
+def sales_changes(former: DataFrame, fresh: DataFrame) -> DataFrame:
+    """How new order states change the hourly sums, given the states before."""
+    held = order_states(former.join(fresh.select("id"), "id", "left_semi"))
+    changes = sales_of(held, -1).union(sales_of(order_states(held.unionByName(fresh)), 1))
+    summed = changes.groupBy("hour_start", "store_id").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    return summed.where(" or ".join(f"{c} <> 0" for c in _SUMS))
 
 
 def hourly_store_sales(
@@ -195,75 +136,52 @@ def hourly_store_sales(
     Each order counts once, by its latest message; a correction moves it to its new
     hour, store and total. An order is late if its first message was published more
     than an hour after the end of its hour.
+
+    A micro-batch looks up what is stored of its own orders in ``<table>_orders``, and
+    appends what it changes in the hourly sums to ``<table>_changes``. Both loads are
+    named after the micro-batch, and the changes come first: a replay after a stop
+    between the two finds the orders as they were.
     """
-    changes = sales_changes(orders)
-    return reduce_stream(changes, table, sum_changes, hourly_sales_sql(f"{table}_changes"), checkpoint, location, trigger)
+    spark = orders.sparkSession
+    staged = stage_orders(orders)
+    states, changes = f"{table}_orders", f"{table}_changes"
+    empty = order_states(spark.createDataFrame([], staged.schema))
+    prepare_for_streams(spark, states, empty.schema, f"{location}/orders")
+    prepare_for_streams(spark, changes, sales_changes(empty, empty).schema, f"{location}/changes")
+    view = (
+        "SELECT hour_start, store_id, sum(orders) AS orders, if(sum(totals) > 0, sum(total), NULL) AS order_total, "
+        f"sum(late_orders) AS late_orders FROM {changes} GROUP BY hour_start, store_id HAVING sum(orders) > 0"
+    )
+    materialize_view(spark, view, table)
+
+    def update(batch: DataFrame, load: str) -> None:
+        fresh = order_states(batch).persist()
+        append_once(sales_changes(batch.sparkSession.table(states), fresh), changes, load)
+        append_once(fresh, states, load)
+        fresh.unpersist()
+        for name in (states, changes):
+            spark.catalog.refreshTable(name)
+
+    return run_batches(staged, update, checkpoint, trigger)
 
 
 # Overdue orders ------------------------------------------------------------------------
 
 
-def earliest_times(rows: DataFrame) -> DataFrame:
-    """From each Arrow batch of ``order_id, order_at, item_at``: the earliest times of
-    every order, without a ``clock``, and a row with only the latest time of all as
-    the ``clock``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            latest = max(pc.max(batch.column(c)).as_py() or 0 for c in ("order_at", "item_at"))
-            found = pa.Table.from_batches([batch]).filter(pc.field("order_id").is_valid())
-            found = found.group_by("order_id", use_threads=False).aggregate([("order_at", "min"), ("item_at", "min")])
-            found = pa.table(
-                {
-                    "order_id": pa.chunked_array([*found["order_id"].chunks, pa.nulls(1, found["order_id"].type)]),
-                    **{c: pa.chunked_array([*found[f"{c}_min"].chunks, pa.nulls(1, pa.int64())]) for c in ("order_at", "item_at")},
-                    "clock": pa.array([None] * len(found) + [1000 * latest], pa.timestamp("us", "UTC")),
-                }
-            )
-            yield from found.combine_chunks().to_batches()
-
-    return rows.mapInArrow(run, "order_id string, order_at long, item_at long, clock timestamp")
-
-
-def overdue_changes(items: DataFrame, orders: DataFrame, wait_ms: int) -> DataFrame:
-    """Orders found overdue (``n`` = 1) and reports withdrawn (``n`` = -1), from two
-    streams of envelopes. A timer per order rings when some message was published
-    after it was due."""
-
-    def watch(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order_at, item_at, reported = state.get if state.exists else (None, None, None)
-        for frame in frames:
-            seen = [None if pd.isna(x) else int(x) for x in frame[["order_at", "item_at"]].min()]
-            order_at = min((x for x in (order_at, seen[0]) if x is not None), default=None)
-            item_at = min((x for x in (item_at, seen[1]) if x is not None), default=None)
-        missing = order_at is not None and (item_at is None or item_at > order_at + wait_ms)
-        over = missing and order_at + wait_ms < state.getCurrentWatermarkMs()
-        report = order_at if over else None
-        state.update((order_at, item_at, report))
-        if missing and not over:
-            state.setTimeoutTimestamp(order_at + wait_ms)
-        if report != reported:
-            rows = [(key[0], at, n) for at, n in ((reported, -1), (report, 1)) if at is not None]
-            yield pd.DataFrame(rows, columns=["order_id", "published_at", "n"])
-
-    none = F.lit(None).cast("long")
-    at = F.unix_millis("pubsub_event_timestamp")
-    placed = stage_orders(orders).select(F.col("id").alias("order_id"), at.alias("order_at"), none.alias("item_at"))
-    sold = stage_items(items).select("order_id", none.alias("order_at"), at.alias("item_at"))
-    # Rows behind the clock would be dropped as late, so rows of orders have none.
-    times = earliest_times(placed.union(sold)).withWatermark("clock", "0 seconds").where("clock is null")
-    changes = times.groupBy("order_id").applyInPandasWithState(
-        watch,
-        "order_id string, published_at long, n long",
-        "order_at long, item_at long, reported long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+def earliest_times(times: DataFrame) -> DataFrame:
+    """``order_id, order_at, item_at, clock``: the first order and item message of each
+    order, and in a row without an order id the latest message of all."""
+    return times.groupBy("order_id").agg(
+        F.min("order_at").alias("order_at"), F.min("item_at").alias("item_at"), F.max("clock").alias("clock")
     )
-    return changes.withColumn("published_at", F.timestamp_millis("published_at"))
 
 
-def sum_reports(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("order_id", "published_at").agg(F.sum("n").alias("n"))
+def order_times(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Publish times of two streams of envelopes, by order. Messages without an order
+    id still move the clock."""
+    none, at = F.lit(None).cast("timestamp"), F.col(_PUBLISHED)
+    placed = stage_orders(orders).select(F.col("id").alias("order_id"), at.alias("order_at"), none.alias("item_at"), at.alias("clock"))
+    return placed.union(stage_items(items).select("order_id", none, at, at))
 
 
 def overdue_orders(
@@ -273,17 +191,20 @@ def overdue_orders(
     checkpoint: str,
     location: str,
     trigger: str = AVAILABLE_NOW,
-    wait_ms: int = HOUR_MS,
+    wait: str = "1 hour",
 ) -> StreamingQuery:
     """Keep ``table`` up to date: ``order_id, published_at, due_at`` of orders none of
-    whose items was published within ``wait_ms`` of the order's first message.
+    whose items was published within ``wait`` of the order's first message.
 
     An order is reported once some message of either stream was published after
     ``due_at``. A report that a message read later disproves is withdrawn.
     """
-    changes = overdue_changes(items, orders, wait_ms)
+    changes = f"{table}_changes"
     view = (
-        f"SELECT order_id, published_at, timestamp_millis(unix_millis(published_at) + {int(wait_ms)}) AS due_at "
-        f"FROM {table}_changes GROUP BY order_id, published_at HAVING sum(n) > 0"
+        f"SELECT order_id, order_at AS published_at, order_at + interval {wait} AS due_at FROM "
+        f"(SELECT order_id, min(order_at) AS order_at, min(item_at) AS item_at FROM {changes} "
+        "WHERE order_id IS NOT NULL GROUP BY order_id) "
+        f"WHERE (item_at IS NULL OR item_at > order_at + interval {wait}) "
+        f"AND order_at + interval {wait} < (SELECT max(clock) FROM {changes})"
     )
-    return reduce_stream(changes, table, sum_reports, view, checkpoint, location, trigger)
+    return reduce_stream(order_times(items, orders), table, earliest_times, view, checkpoint, location, trigger)

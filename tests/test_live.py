@@ -35,7 +35,8 @@ def run(spark, job, name, root, scratch, tables, **more):
     """The live table after reading the streams one file at a time, with a restart."""
     table = f"live.{name}"
     spark.sql(f"DROP VIEW IF EXISTS {table}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}_changes")
+    for part in ("changes", "orders"):
+        spark.sql(f"DROP TABLE IF EXISTS {table}_{part}")
     for _ in range(2):
         inputs = [ingest_micro_batches(spark, f"{root}/{t}", 1) for t in tables]
         job(*inputs, table, f"{scratch}/checkpoint", f"{scratch}/table", **more)
