@@ -9,17 +9,15 @@ that lack any term are passed over at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.texts import Texts, pieces, span_hashes
-from larder.llm.work import stored, with_keys
+from larder.llm.work import stored, stored_parts, with_keys
 
 # Letters, digits and all characters beyond ASCII; A-Z count as a-z.
 IS_TERM = np.zeros(256, bool)
@@ -71,14 +69,14 @@ class Phrases:
     """All windows of ``size`` terms of the given items; an item with fewer terms
     is one window."""
 
-    def __init__(self, items: pd.DataFrame, size: int):
-        hashes, counts = term_hashes(Texts.of(pa.array(items["text"], pa.string())))
+    def __init__(self, items: list[tuple[str | None, str]], size: int):
+        hashes, counts = term_hashes(Texts.of(pa.array([text for _, text in items], pa.string())))
         self.terms, ids = np.unique(hashes, return_inverse=True)
         rows, self.items = [], []
-        for item, start, n in zip(items["item_id"], np.cumsum(counts) - counts, counts):
+        for item, start, n in zip((name for name, _ in items), np.cumsum(counts) - counts, counts):
             for at in range(max(n - size + 1, min(n, 1))):
                 rows.append(ids[start + at : start + min(at + size, n)])
-                self.items.append(str(item))
+                self.items.append(item)
         self.lengths = np.array([len(r) for r in rows], np.int64)
         self.rows = np.full((len(rows), size), len(self.terms))
         for at, row in enumerate(rows):
@@ -162,8 +160,8 @@ def search_index(index: DataFrame, phrases: Phrases, slack: int = 5) -> DataFram
                         pa.array(lists["text_keys"]),
                         pa.array(n_words),
                         pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32()), spans),
-                        pa.array([sorted(s) for s in exact], pa.list_(pa.string())),
-                        pa.array([sorted(s) for s in close], pa.list_(pa.string())),
+                        pa.array([sorted(s - {None}) for s in exact], pa.list_(pa.string())),
+                        pa.array([sorted(s - {None}) for s in close], pa.list_(pa.string())),
                     ],
                     names=["segment", "place", "id_key", "text_key", "n_words", "hits", "items", "near_items"],
                 )
@@ -171,13 +169,25 @@ def search_index(index: DataFrame, phrases: Phrases, slack: int = 5) -> DataFram
     return index.mapInArrow(search, MATCH_SCHEMA)
 
 
+def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+    """The items in blocks of about ``block_bytes``, read one after the other."""
+    block, held = [], 0
+    for row in items.toLocalIterator():
+        block.append((row.item_id, row.text))
+        held += len(row.text.encode())
+        if held >= block_bytes:
+            yield block
+            block, held = [], 0
+    yield block
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     size: int = 13,
     min_percent: int = 5,
     slack: int = 5,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """How much of each document is benchmark text, one row per input row.
 
@@ -186,24 +196,27 @@ def find_contamination(
     ``with_keys``), ``n_words``, ``n_hit``, the ``items`` found, sorted as
     strings, ``near_items`` whose words lie close together in any order, and
     ``contaminated``: at least ``min_percent`` of the words are hit. Null texts
-    have no words, and neither they nor items without words match anything.
+    have no words, and neither they nor items without words match anything. Items
+    without an id are searched for, but have no name to list.
 
-    Benchmark items travel to the executors in blocks of about ``block_bytes``.
-    A single block also limits the index to its own terms; with more, every term
-    is indexed once and each block searches the same index.
+    Benchmark items travel to the executors in blocks of about ``block_bytes``, one
+    after the other, so the driver holds a single block, whose windows take about 20
+    times its size. If one block is all, the index is limited to its terms; otherwise
+    every term is indexed once and each block searches the same index.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    parts = (
-        Phrases(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toPandas(), size)
-        for b in range(blocks)
-    )
-    first = next(parts)
-    index = stored(build_index(docs, first.terms if blocks == 1 else None))
-    found = search_index(index, first, slack)
-    if blocks > 1:
-        every = reduce(DataFrame.union, (search_index(index, part, slack) for part in parts), found)
+    if total < block_bytes:
+        phrases = Phrases(next(item_blocks(items, block_bytes)), size)
+        found = search_index(stored(build_index(docs, phrases.terms)), phrases, slack)
+    else:
+        index = stored(build_index(docs))
+        # The first search returns every document, later ones those with matches.
+        searches = (
+            search_index(index, Phrases(block, size), slack).where("size(near_items) > 0 or size(hits) > 0" if n else "true")
+            for n, block in enumerate(item_blocks(items, block_bytes))
+        )
+        every = stored_parts(docs.sparkSession, searches, MATCH_SCHEMA)
         found = every.groupBy("segment", "place", "id_key", "text_key", "n_words").agg(
             *[F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "items", "near_items")]
         )

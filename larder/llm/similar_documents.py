@@ -5,7 +5,8 @@ together all sets that could be similar, and each such family is joined with a
 token-group matrix: sets are laid in groups of similar ones, the matrix holds the
 union of every group's shingles, and a set is compared only with groups that share
 enough shingles with it. In a large family, sets that link with its centre are
-joined first, as they need no comparison with one another.
+joined first, as they need no comparison with one another, and the others are parted
+by their rarest shingles, so that pages of one template meet only if they are similar.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from larder.llm.graph import components
 from larder.llm.texts import IS_SPACE, Texts, gram_hashes, mix, pieces, span_hashes
 from larder.llm.work import NO_ID, stored, with_keys
+from larder.operators.graph import components
 
 # Two sets share a signature if four of their minima agree. With 32 signatures, a
 # pair of similarity 0.85 shares none with a chance of 6 in 100 billion, and one of
@@ -169,6 +171,44 @@ def near_centres(texts: DataFrame, families: DataFrame, percent: int, size: int,
     return stored(read.mapInArrow(compare, "set_key long, centre long").distinct())
 
 
+def part_by_rare_shingles(
+    texts: DataFrame, families: DataFrame, percent: int, size: int, block_sets: int
+) -> DataFrame:
+    """Part families of more than ``block_sets`` sets, if some of these do not link
+    with the ``centre``; other families stay as they are.
+
+    Take the shingles of two linked sets from the rarest in the family to the most
+    frequent: among the first ``100 - percent`` percent of each, and one more, at least
+    one is shared. Sets that share none there part. Pages with a common template and
+    enough text of their own begin with shingles that no other page has, so they are
+    left out here, and no task compares them."""
+    sizes = families.groupBy("family").agg(F.count("*").alias("n"), F.count("centre").alias("n_near"))
+    large = stored(sizes.where((F.col("n") > block_sets) & (F.col("n_near") < F.col("n"))).select("family"))
+    if large.isEmpty():
+        return families
+    members = stored(families.join(F.broadcast(large), "family", "left_semi"))
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            hashes, counts = shingle_sets(Texts.of(piece.column("text")), size)
+            columns = [piece.column("set_key"), pa.array(counts), _lists(hashes, counts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_key", "n", "shingles"])
+
+    read = texts.join(members.select("id_key", "text_key", "set_key"), ["id_key", "text_key"]).dropDuplicates(["set_key"])
+    lists = read.select("text", "set_key").mapInArrow(shingle, "set_key long, n long, shingles array<long>")
+    held = stored(lists.select("set_key", "n", F.explode("shingles").alias("shingle")))
+    # A shingle that one set alone holds meets nothing, but takes up a place.
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    alone = F.col("n") - F.count("*").over(Window.partitionBy("set_key"))
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy("holders", "shingle"))
+    first = held.join(common, "shingle").withColumns({"alone": alone, "place": place})
+    first = stored(first.where(F.col("alone") + F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100) + 1))
+    shared = first.groupBy("shingle").agg(F.min("set_key").alias("pivot"))
+    parts = components(first.join(shared, "shingle").select("set_key", "pivot"), stored, "set_key", "pivot")
+    parted = members.drop("family").join(parts.withColumnsRenamed({"node": "set_key", "root": "family"}), "set_key")
+    return families.join(F.broadcast(large), "family", "left_anti").unionByName(parted)
+
+
 def in_blocks(families: DataFrame, block_sets: int) -> DataFrame:
     """Add ``low`` and ``high``, the two blocks that a task compares; a set has a
     row for each of its tasks.
@@ -205,9 +245,9 @@ def link_similar_documents(
     take part, but give no component its name.
 
     In a family of more than ``block_sets`` different sets, all are first compared
-    with one of them, its centre. Only if some do not link with it is the family cut
-    into blocks: every two blocks are then compared in a task of their own, unless
-    all their sets link with the centre.
+    with one of them, its centre. If some do not link with it, the family is parted by
+    rare shingles. What is still too large is cut into blocks: every two blocks are
+    compared in a task of their own, unless all their sets link with the centre.
     """
     if percent < 80:
         raise ValueError("the signatures find all pairs only from 80 percent on")
@@ -220,14 +260,15 @@ def link_similar_documents(
     signed = sets.select("set_key", F.explode("bands").alias("band"))
     shared = signed.groupBy("band").agg(F.min("set_key").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     families = stored(
-        components(signed.join(shared, "band").where("set_key <> pivot"), "set_key", "pivot")
+        components(signed.join(shared, "band").where("set_key <> pivot"), stored, "set_key", "pivot")
         .withColumnsRenamed({"node": "set_key", "root": "family"})
         .join(sets, "set_key")
         .select("set_key", "family", "first.*", F.col("bands")[0].alias("place"))
     )
     texts = with_keys(docs).select("id_key", "text_key", "text")
     near = near_centres(texts, families, percent, size, block_sets)
-    placed = in_blocks(families.join(near, "set_key", "left"), block_sets)
+    families = part_by_rare_shingles(texts, families.join(near, "set_key", "left"), percent, size, block_sets)
+    placed = in_blocks(families, block_sets)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -252,7 +293,7 @@ def link_similar_documents(
         .groupBy("family", "low", "high")
         .applyInArrow(link, "left long, right long")
     )
-    roots = components(links.union(near)).withColumnsRenamed({"node": "set_key"})
+    roots = components(links.union(near), stored).withColumnsRenamed({"node": "set_key"})
     grouped = rows.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     doc_id = F.when(F.col("id_key") != NO_ID, F.col("id_key"))
     # Stored, so that Spark can split a large component in the join that follows.

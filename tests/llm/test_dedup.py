@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.repeated_passages import remove_repeated_passages
-from larder.llm.similar_documents import in_blocks, link_similar_documents, sketch
+from larder.llm.similar_documents import in_blocks, link_similar_documents, part_by_rare_shingles, sketch
 from larder.llm.work import NO_ID
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -128,3 +128,34 @@ def test_empty_tables(empty):
     assert remove_repeated_passages(empty, 30).count() == 0
     assert drop_repeated_lines(empty).count() == 0
     assert link_similar_documents(empty).count() == 0
+
+
+def template_pages(spark, n, own):
+    """Pages made up for the test: 200 words that all share, and some of their own."""
+    rows = [(i, f"{prose(7, 200)} {' '.join(f'own{i}x{k}' for k in range(own))}") for i in range(n)]
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_pages_of_one_template_do_not_meet(spark):
+    docs = template_pages(spark, 300, 60)
+    texts = docs.selectExpr("doc_id as id_key", "0L as text_key", "text")
+    sets = sketch(docs, 4).select("set_key", "id_key", F.lit(0).cast("long").alias("text_key"))
+    families = sets.withColumns({"family": F.lit(1).cast("long"), "place": F.lit(0).cast("long"), "centre": F.lit(None).cast("long")})
+    assert part_by_rare_shingles(texts, families, 80, 4, 50).count() == 0
+    assert part_by_rare_shingles(texts, families, 80, 4, 300).count() == 300
+    found = link_similar_documents(docs, 80, 4, block_sets=50).collect()
+    assert all(r.component_id == r.doc_id for r in found) and len(found) == 300
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_recall_in_large_families(spark, percent):
+    # Copies made up for the test: a pair shares just the least that links it.
+    words = prose(7, 200).split(" ")
+    rows = []
+    for pair in range(40):
+        base = words + [f"own{pair}x{k}" for k in range(200)]
+        rows.append((2 * pair, " ".join(base)))
+        grown = int((len(base) - 3) * (100 / percent - 1))
+        rows.append((2 * pair + 1, " ".join(base + [f"more{pair}x{k}" for k in range(grown)])))
+    found = link_similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent, 4, block_sets=10).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(80)}
