@@ -15,11 +15,12 @@ from larder.llm.phrase_index import find_contamination
 from larder.llm.sharding import shard_by_bytes
 from larder.llm.similar_documents import first_of_each_component, link_similar_documents
 from larder.llm.toxic_spans import find_toxic_spans
-from larder.llm.work import attach, stored, with_keys
+from larder.llm.work import attach, stored_alone, with_keys
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are more likely toxic than not."""
+    """Leave out documents that are more likely toxic than not. Null texts count as
+    empty and stay; repeated rows are judged alike."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     whole = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     return find_toxic_spans(whole, labels, extra=("row",)).where("score < 0.5").select("row.*")
@@ -34,7 +35,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents of which at least 5% is benchmark text."""
+    """Leave out documents of which at least 5% is benchmark text. Null texts hold none
+    and stay; repeated rows are judged alike."""
     found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return attach(docs, found.where("not contaminated").select("id_key", "text_key")).select("row.*")
 
@@ -65,8 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The finished corpus: the columns of ``documents`` with ``shard`` and ``slot``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder))
-    return docs
+    """The finished corpus: the columns of ``documents`` with ``shard`` and ``slot``.
+
+    Each stage's result is stored before the next one reads it, and deleted with all
+    other intermediate tables once that next one is stored."""
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return spark.read.parquet(f"{folder}/documents.parquet")
+        _, stage = STAGES[n_stages - 1]
+        return stored_alone(lambda: stage(spark, after(n_stages - 1), folder))
+
+    return after(len(STAGES))
