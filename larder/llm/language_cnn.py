@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.labels import held_out, lowest_draws
+from larder.llm.labels import held_out, sample_texts, short_texts
 from larder.llm.texts import Texts, pieces
 
 WINDOW = 128  # bytes judged at once
@@ -111,12 +111,16 @@ class ByteNetwork:
 
 
 def train(rows: np.ndarray, labels: np.ndarray, classes: int, steps: int = 600, size: int = 64) -> ByteNetwork:
-    """Adam on random batches; the seed is fixed, so reruns agree."""
+    """Adam on random batches that draw every class equally often; the seed is fixed,
+    so reruns agree."""
+    order, counts = np.argsort(labels, kind="stable"), np.bincount(labels, minlength=classes)
+    starts = np.cumsum(counts) - counts
     network, draw = ByteNetwork.start(classes), np.random.default_rng(1)
     means = [np.zeros_like(p) for p in network.parameters()]
     squares = [np.zeros_like(p) for p in network.parameters()]
     for step in range(1, steps + 1):
-        chosen = draw.integers(0, len(rows), size)
+        drawn = draw.integers(0, classes, size)
+        chosen = order[starts[drawn] + draw.integers(0, counts[drawn])]
         rate = 0.01 * (1 - step / (steps + 1))
         for p, g, m, s in zip(
             network.parameters(), network.gradients(rows[chosen], labels[chosen]), means, squares
@@ -130,18 +134,18 @@ def train(rows: np.ndarray, labels: np.ndarray, classes: int, steps: int = 600,
 def training_windows(docs: DataFrame, max_documents: int, max_bytes: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Windows of labelled documents with their language, and the languages.
 
-    Reads at most ``max_documents`` documents that hash lowest and are no longer
-    than ``max_bytes``, so that the driver holds a bounded sample."""
-    known = (
-        docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-        .where(F.octet_length("text").between(1, max_bytes))
-        .select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    )
-    sample = lowest_draws(known, max_documents).toPandas()
-    languages = sorted(sample["lang"].unique())
+    Reads at most ``max_documents`` different texts no longer than ``max_bytes``, so
+    that the driver holds a bounded sample. Each language has an equal share of them;
+    one with fewer texts gives all it has."""
+    known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    labels = known.groupBy(F.col("doc_id").cast("long")).agg(F.max("lang").alias("label"))
+    share = max(1, max_documents // max(1, known.select("lang").distinct().count()))
+    sample = sample_texts(short_texts(known, max_bytes), labels, F.lit(share)).toPandas()
+    sample = sample.sort_values(["draw", "text"])
+    languages = sorted(sample["label"].unique())
     found = [windows(np.frombuffer(text.encode(), np.uint8)) for text in sample["text"]]
     index = {name: i for i, name in enumerate(languages)}
-    owners = np.repeat([index[name] for name in sample["lang"]], [len(f) for f in found])
+    owners = np.repeat([index[name] for name in sample["label"]], [len(f) for f in found])
     return (np.concatenate(found) if found else np.zeros((0, WINDOW), np.uint8)), owners, languages
 
 

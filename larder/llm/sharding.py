@@ -19,9 +19,9 @@ def shard_by_bytes(
 
     A document weighs its UTF-8 bytes (null: none) plus ``overhead``. Documents
     are laid out by text hash, and the running byte total is cut at equal
-    targets, so sizes differ by little more than the document at a cut. Equal
-    texts lie side by side; those that together weigh at most ``group_share`` of
-    a shard are never parted by a cut, while larger groups may be.
+    targets. Equal texts lie side by side. Those that together weigh no more than
+    the largest document, or than ``group_share`` of a shard, are never parted by a
+    cut, so sizes differ by little more than that; larger groups may be parted.
 
     Returns ``doc_id, size, text_crc32, shard, slot`` and the columns named in
     ``extra``, one row per input row. Slots run from 0 without gaps.
@@ -41,11 +41,11 @@ def shard_by_bytes(
     ).where("n > 1").drop("n")
     target = F.col("total") / n_shards
     middle = F.when(
-        F.col("group_size") <= target * group_share, F.col("group_start") + F.col("group_size") / 2
+        F.col("group_size") <= F.greatest("largest", target * group_share), F.col("group_start") + F.col("group_size") / 2
     ).otherwise(F.col("before_size") + F.col("size") / 2)
     cut = (
         placed.join(groups, ["group", "text_crc32"], "left")
-        .crossJoin(F.broadcast(placed.agg(F.sum("size").alias("total"))))
+        .crossJoin(F.broadcast(placed.agg(F.sum("size").alias("total"), F.max("size").alias("largest"))))
         .withColumn("shard", F.least(F.floor(middle / target), F.lit(n_shards - 1)).cast("int"))
     )
     cut = stored(cut)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.labels import held_out, lowest_draws, training_labels
+from larder.llm.labels import held_out, sample_texts, short_texts, training_labels
 from larder.llm.texts import Texts, mix, pieces, span_hashes
 
 # Word starts of these lengths are features besides the word itself: insults are
@@ -192,7 +192,7 @@ def train_tagger(
 ) -> Tagger:
     """From texts with a 0/1 label. The field itself is fitted on at most
     ``max_chains`` texts of each label."""
-    sample = sample.drop_duplicates("text").sort_values(["draw", "text"], ignore_index=True)
+    sample = sample.sort_values(["draw", "text"], ignore_index=True)
     toxic, clean = (sample["text"][sample["label"] == k] for k in (1, 0))
     known = telling_features(toxic, clean, purity, chance)
     features, owner = joined(read_words(pd.concat([toxic[:max_chains], clean[:max_chains]])))
@@ -202,13 +202,10 @@ def train_tagger(
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pd.DataFrame:
-    """At most ``max_documents`` toxic texts and three times as many clean ones:
-    those that hash lowest among the labelled texts of 1 to ``max_bytes`` bytes."""
-    known = docs.where(F.octet_length("text").between(1, max_bytes)).select(
-        F.col("doc_id").cast("long"), "text"
-    ).join(training_labels(labels, "toxic"), "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
-    parts = [lowest_draws(known.where(F.col("label") == k), n) for k, n in ((0, 3 * max_documents), (1, max_documents))]
-    return parts[0].union(parts[1]).select("text", "label", "draw").toPandas()
+    """At most ``max_documents`` different toxic texts and three times as many clean
+    ones: those that hash lowest among the labelled texts of 1 to ``max_bytes`` bytes."""
+    limit = F.when(F.col("label") == 1, max_documents).otherwise(3 * max_documents)
+    return sample_texts(short_texts(docs, max_bytes), training_labels(labels, "toxic"), limit).toPandas()
 
 
 def find_toxic_spans(

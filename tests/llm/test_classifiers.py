@@ -1,11 +1,15 @@
 """Classifiers: held-out accuracy on the tables, and odd rows."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from conftest import prose
 from pyspark.sql import functions as F
 
 from larder.llm.boosted_rules import fit_trees, quality_verdicts
 from larder.llm.discriminant import score_quality
+from larder.llm.labels import sample_texts, short_texts
 from larder.llm.language_cnn import predict_language
 from larder.llm.toxic_spans import scan, score_toxicity
 
@@ -41,6 +45,34 @@ def test_language_on_held_out_documents(tables):
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
 
 
+def test_toxic_documents_are_found_and_clean_ones_left(spark, data_root):
+    # The smaller tables label too few toxic texts to learn every language's words.
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    found = score_toxicity(docs, labels).where("held_out").join(labels, "doc_id")
+    marked = dict(found.groupBy("toxic").agg(F.avg("predicted")).collect())
+    assert marked[1] > 0.9 and marked[0] < 0.02
+
+
+def test_rare_language_is_recognised(spark):
+    greek = str.maketrans("abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψωάέ")
+    rows = [(i, prose(i), "xx") for i in range(2000)]
+    rows += [(2000 + i, prose(i).translate(greek), "el") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = predict_language(docs, max_documents=200).join(docs, "doc_id")
+    assert found.where("lang_pred <> lang").count() == 0
+
+
+def test_copies_count_once_in_a_sample(spark):
+    rows = [(i, "a copied text" if i < 900 else f"text {i}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
+    found = sample_texts(short_texts(docs, 100), labels, F.when(F.col("label") == 1, 20).otherwise(80)).collect()
+    assert Counter(r.label for r in found) == {1: 20, 0: 50}
+    assert len({r.text for r in found}) == 70
+    everything = sample_texts(short_texts(docs, 100), labels, F.lit(100)).collect()
+    assert [r.label for r in everything if r.text == "a copied text"] == [1]
+
+
 def test_rules_drop_bad_documents(tables):
     docs, labels = tables
     found = quality_verdicts(docs, labels).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))

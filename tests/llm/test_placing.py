@@ -64,6 +64,11 @@ def test_shards_are_even_and_gapless(spark):
         copies[row.text_crc32].add(row.shard)
     sizes = [sum(r["size"] for r in shards[s]) for s in range(6)]
     assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in found) * 4
+    weights = Counter()
+    for row in found:
+        weights[row.text_crc32] += row["size"]
+    largest = max(r["size"] for r in found)
+    assert all(len(held) == 1 for text, held in copies.items() if weights[text] <= largest)
     assert all(sorted(r.slot for r in s) == list(range(len(s))) for s in shards.values())
 
 
