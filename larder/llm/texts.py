@@ -16,8 +16,10 @@ import pyarrow as pa
 # Bytes of text handled at once (a longer document is handled alone).
 PIECE_BYTES = 1 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# A hash joins the remainders of one polynomial by the two largest primes below
+# 2**31. Sums that merely overflow 64 bits would be equal for some regular texts.
+_PRIMES = (2147483647, 2147483629)
+_BASES = (1315423911, 982451653)
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -31,7 +33,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(256, dtype=np.uint64), 7)
+_BYTE_VALUES = mix(np.arange(256, dtype=np.uint64), 7) >> np.uint64(34)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -39,18 +41,17 @@ _LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
-_powers = {int(b): np.ones(1, np.uint64) for b in (_BASE, _BASE_INVERSE)}
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _power(base: np.uint64, n: int) -> np.ndarray:
-    """base**0 to base**(n-1), modulo 2**64."""
-    have = _powers[int(base)]
+def _power(base: int, prime: int, n: int) -> np.ndarray:
+    """base**0 to base**(n-1), modulo the prime."""
+    have = _powers.get((base, prime), np.ones(1, np.uint64))
     if len(have) < n:
-        have = np.full(max(n, 2 * PIECE_BYTES), base, np.uint64)
-        have[0] = 1
-        np.cumprod(have, out=have)
+        while len(have) < max(n, 2 * PIECE_BYTES):
+            have = np.append(have, have * np.uint64(pow(base, len(have), prime)) % np.uint64(prime))
         if n <= 4 * PIECE_BYTES:
-            _powers[int(base)] = have
+            _powers[base, prime] = have
     return have[:n]
 
 
@@ -107,16 +108,21 @@ class Texts:
         return starts, ends
 
     def prefix_hashes(self, lower: bool = False) -> np.ndarray:
-        """Sums from which span_hashes derives the hash of any stretch."""
-        table = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(table[self.data] * _power(_BASE, len(self.data)), out=sums[1:])
+        """Sums from which span_hashes derives the hash of any stretch, a row for each prime."""
+        values = (_BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES)[self.data]
+        sums = np.zeros((len(_PRIMES), len(values) + 1), np.uint64)
+        for row, base, prime in zip(sums, _BASES, _PRIMES):
+            np.cumsum(values * _power(base, prime, len(values)) % np.uint64(prime), out=row[1:])
         return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the stretches [start, end): equal bytes, equal hashes."""
-    return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(sums))[starts])
+    joined = np.zeros(len(starts), np.uint64)
+    for row, base, prime in zip(sums, _BASES, _PRIMES):
+        shift = _power(pow(base, -1, prime), prime, len(row))[starts]
+        joined = joined << np.uint64(31) | (row[ends] - row[starts]) % np.uint64(prime) * shift % np.uint64(prime)
+    return mix(joined)
 
 
 def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
