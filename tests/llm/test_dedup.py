@@ -7,7 +7,7 @@ import pytest
 from conftest import prose
 from pyspark.sql import functions as F
 
-from larder.llm.line_dedup import drop_repeated_lines
+from larder.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from larder.llm.repeated_passages import remove_repeated_passages
 from larder.llm.similar_documents import in_blocks, link_similar_documents, part_by_rare_shingles, sketch
 from larder.llm.work import NO_ID
@@ -75,6 +75,25 @@ def test_repeated_lines(docs):
     assert sum(r.n_dropped for r in found) >= 6
 
 
+def test_repeated_lines_far_into_a_text(spark):
+    menu = "a line made up for the test, long enough to be compared"
+    lines = [f"{i}" for i in range(400)]
+    for at in (0, 63, 64, 255, 399):
+        lines[at] = menu
+    rows = [(1, "\n".join(lines)), *[(i, menu) for i in range(2, 6)]]
+    found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text.split("\n") == [x for x in lines if x != menu]
+    assert (found[1].n_lines, found[1].n_dropped, len(found[1].keep)) == (400, 5, 7)
+    assert [found[i].text for i in range(2, 6)] == ["", "", "", menu]
+
+
+def test_lines_are_ranged_once(docs):
+    """Only counts move on from the sorted lines, not the lines again."""
+    plan = keep_bitmaps(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+    assert "partial_count" in plan and "PushedFilters: [IsNotNull(is_first), EqualTo(is_first,true)" in plan
+
+
 @pytest.mark.parametrize("block_sets", [4096, 2])
 def test_similar_documents(docs, block_sets):
     found = link_similar_documents(docs, 85, 4, block_sets).collect()
