@@ -15,7 +15,7 @@ from larder.llm.phrase_index import find_contamination
 from larder.llm.sharding import shard_by_bytes
 from larder.llm.similar_documents import first_of_each_component, link_similar_documents
 from larder.llm.toxic_spans import find_toxic_spans
-from larder.llm.work import attach, stored_alone, with_keys
+from larder.llm.work import attach, stored, stored_alone, with_keys
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +38,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Leave out documents of which at least 5% is benchmark text. Null texts hold none
     and stay; repeated rows are judged alike."""
     found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return attach(docs, found.where("not contaminated").select("id_key", "text_key")).select("row.*")
+    # Stored, so that Spark knows how few they are and need not shuffle the texts.
+    dropped = stored(found.where("contaminated").select("id_key", "text_key"))
+    whole = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return with_keys(whole, "row").join(dropped, ["id_key", "text_key"], "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
