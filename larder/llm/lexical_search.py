@@ -26,6 +26,9 @@ from larder.llm.work import NO_ID, stored, stored_parts
 # Documents in one block of the index.
 BLOCK_DOCS = 1024
 
+# Blocks in one file of the stored index. A block takes one to a few megabytes.
+FILE_BLOCKS = 8
+
 INDEX_SCHEMA = (
     "doc_ids array<long>, sizes array<int>, terms array<long>, n_docs array<int>, docs array<int>, times array<int>"
 )
@@ -193,7 +196,7 @@ def search_documents(docs: DataFrame, items: DataFrame, k: int = 50, block_items
     Items are read in blocks of ``block_items``, one after the other, so the driver
     and the tasks never hold them all.
     """
-    index = stored(build_index(docs))
+    index = stored(build_index(docs), FILE_BLOCKS)
     totals = index.select(
         F.expr("size(filter(sizes, s -> s > 0))").alias("n"),
         F.expr("aggregate(sizes, 0L, (sum, s) -> sum + s)").alias("length"),

@@ -114,6 +114,9 @@ class Phrases:
                 yield window, starts, near
 
 
+# Segments in one file of a stored index of all terms. A segment takes about a megabyte or more.
+FILE_SEGMENTS = 8
+
 MATCH_SCHEMA = (
     "segment long, place int, id_key long, text_key long, n_words long, "
     "hits array<struct<start: int, end: int>>, items array<string>, near_items array<string>"
@@ -210,7 +213,7 @@ def find_contamination(
         phrases = Phrases(next(item_blocks(items, block_bytes)), size)
         found = search_index(stored(build_index(docs, phrases.terms)), phrases, slack)
     else:
-        index = stored(build_index(docs))
+        index = stored(build_index(docs), FILE_SEGMENTS)
         # The first search returns every document, later ones those with matches.
         searches = (
             search_index(index, Phrases(block, size), slack).where("size(near_items) > 0 or size(hits) > 0" if n else "true")

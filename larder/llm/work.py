@@ -43,11 +43,14 @@ def work_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Write a table to shared storage and read it back, so that later steps
-    neither recompute it nor depend on the executors that made it."""
+    neither recompute it nor depend on the executors that made it.
+
+    Spark reads thousands of rows of a file at once. Set ``rows_per_file`` for rows of
+    a megabyte or more, so that a task never holds more than those of one file."""
     folder = f"{work_folder(frame.sparkSession)}/table"
-    frame.write.parquet(folder)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

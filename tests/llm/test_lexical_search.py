@@ -66,6 +66,16 @@ def test_search_stops_early_without_missing_results(spark, monkeypatch, k):
     assert len(check(spark, docs, items, k)) == 12 * k
 
 
+def test_tasks_read_few_blocks_at_once(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "BLOCK_DOCS", 1)
+    stored, kept = lexical_search.stored, []
+    monkeypatch.setattr(lexical_search, "stored", lambda *args: kept.append(stored(*args)) or kept[-1])
+    docs = spark.createDataFrame([(i, prose(i, 5)) for i in range(50)], "doc_id long, text string").coalesce(1)
+    check(spark, docs, [("a", prose(1, 5))], 3)
+    per_file = [r["count"] for r in kept[0].groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_file) == 50 and max(per_file) <= lexical_search.FILE_BLOCKS
+
+
 def test_empty_tables(spark, docs, empty):
     items = spark.createDataFrame([("a", "one")], "item_id string, text string")
     assert search_documents(empty, items).count() == 0
