@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -72,6 +73,21 @@ def test_versions_of_one_busy_key_over_days(spark):
     assert found == sorted(map(tuple, expected), key=lambda r: r[:3])
 
 
+def test_versions_that_change_within_days_and_across_them(spark):
+    draw = random.Random(5)
+    start = datetime.datetime(2025, 1, 1)
+    rows = [
+        (f"k{draw.randrange(60)}", draw.choice(["x", "y", None]), start + draw.randrange(20) * datetime.timedelta(hours=6))
+        for _ in range(900)
+    ]
+    staged = spark.createDataFrame(rows, "id string, v string, pubsub_event_timestamp timestamp")
+    found = history.version_history(staged, "id", "pubsub_event_timestamp", ["v"])
+    expected = [(key, *content, *times) for key, content, *times in versions(staged.collect(), ("v",))]
+    assert bag(found.collect()) == bag(expected)
+    # Rows are dealt out by key and then compared in place, not joined to themselves.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_restated_sales(spark, folder, messages):
     items, orders = messages
     fields = ("customer_id", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total")
