@@ -52,5 +52,6 @@ def restated_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     orders = stage_orders(read_messages(spark, folder, "raw_order_messages"))
     rest = ["customer_id", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total"]
     return restated_sales(
-        version_history(items, "id", PUBLISHED, ["order_id", "sku"]), version_history(orders, "id", PUBLISHED, rest)
+        version_history(items, "id", PUBLISHED, ["order_id", "sku"]),
+        version_history(orders, "id", PUBLISHED, ["ordered_at"], ranked_by=rest),
     )

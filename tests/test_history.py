@@ -88,6 +88,14 @@ def test_versions_that_change_within_days_and_across_them(spark):
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_versions_of_some_columns_ranked_by_others(spark):
+    times = [datetime.datetime(2025, 1, day) for day in (1, 2, 3)]
+    rows = [("a", 1, "x", times[0]), ("a", 2, "w", times[0]), ("a", 3, "w", times[1]), ("a", 1, "x", times[2])]
+    staged = spark.createDataFrame(rows, "id string, n int, v string, t timestamp")
+    found = history.version_history(staged, "id", "t", ["v"], ranked_by=["n", "v"]).collect()
+    assert bag(found) == bag([("a", "w", times[0], times[2]), ("a", "x", times[2], None)])
+
+
 def test_restated_sales(spark, folder, messages):
     items, orders = messages
     fields = ("customer_id", "store_id", "ordered_at", "subtotal", "tax_paid", "order_total")
