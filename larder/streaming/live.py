@@ -19,31 +19,38 @@ from larder.streaming.jobs import AVAILABLE_NOW, reduce_stream, run_batches
 # Matches ---------------------------------------------------------------------------
 
 
-def matched_messages(items: DataFrame, orders: DataFrame, within: str | None = None) -> DataFrame:
-    """Every item message with every order message of its order, exact repeats once.
-
-    Both are streams of envelopes. Without ``within`` they match however far apart
-    they are published, and all messages stay in state. With it (such as ``"2
-    hours"``) only messages at most that far apart match, and older ones leave the
-    state as newer ones arrive; messages later than that are left out.
-    """
+def sold_and_placed(items: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages of two streams of envelopes that can match: items with an id and
+    an order, and orders with an id."""
     sold = stage_items(items).select(
         F.col("id").alias("item_id"), "order_id", "sku", F.col("pubsub_event_timestamp").alias("item_at")
     )
     placed = stage_orders(orders).select(
         F.col("id").alias("placed_id"), "store_id", F.col("pubsub_event_timestamp").alias("order_at")
     )
-    sold = sold.where("item_id is not null and order_id is not null")
-    placed = placed.where("placed_id is not null")
-    same = F.col("order_id") == F.col("placed_id")
-    if within is None:
-        sold, placed = (side.dropDuplicates(side.columns) for side in (sold, placed))
-    else:
-        sold = sold.withWatermark("item_at", within).dropDuplicates(sold.columns)
-        placed = placed.withWatermark("order_at", within).dropDuplicates(placed.columns)
-        limit = F.expr(f"interval {within}")
-        same &= F.col("item_at").between(F.col("order_at") - limit, F.col("order_at") + limit)
-    return sold.join(placed, same).drop("placed_id")
+    return sold.where("item_id is not null and order_id is not null"), placed.where("placed_id is not null")
+
+
+def messages_of_both(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Item and order messages below each other, with the columns of
+    ``matched_messages``. Order messages have no ``item_id``."""
+    sold, placed = sold_and_placed(items, orders)
+    return sold.unionByName(placed.withColumnRenamed("placed_id", "order_id"), allowMissingColumns=True)
+
+
+def matched_messages(items: DataFrame, orders: DataFrame, within: str) -> DataFrame:
+    """Every item message with every order message of its order that was published at
+    most ``within`` (such as ``"2 hours"``) before or after, exact repeats once.
+
+    Older messages leave the state as newer ones arrive; messages later than that are
+    left out.
+    """
+    sold, placed = sold_and_placed(items, orders)
+    sold = sold.withWatermark("item_at", within).dropDuplicates(sold.columns)
+    placed = placed.withWatermark("order_at", within).dropDuplicates(placed.columns)
+    limit = F.expr(f"interval {within}")
+    near = F.col("item_at").between(F.col("order_at") - limit, F.col("order_at") + limit)
+    return sold.join(placed, (F.col("order_id") == F.col("placed_id")) & near).drop("placed_id")
 
 
 # The earliest message, and of several the one with the greatest value.
@@ -51,7 +58,8 @@ _FIRST = "max(struct(-unix_millis({at}) as age, {value}))"
 
 
 def first_messages(matches: DataFrame) -> DataFrame:
-    """One row per item and order: what their earliest messages say."""
+    """One row per item and order: what their earliest messages say. Messages of orders
+    alone give one row per order."""
     first = matches.groupBy("item_id", "order_id").agg(
         F.expr(_FIRST.format(at="item_at", value="sku")).alias("item"),
         F.expr(_FIRST.format(at="order_at", value="store_id")).alias("placed"),
@@ -62,12 +70,20 @@ def first_messages(matches: DataFrame) -> DataFrame:
     )
 
 
-def matches_sql(source: str) -> str:
+def matches_sql(source: str, joined: bool) -> str:
+    """The matches as a query over ``matched_messages``, or with ``joined`` over
+    ``messages_of_both``."""
     item, placed = _FIRST.format(at="item_at", value="sku"), _FIRST.format(at="order_at", value="store_id")
+    if joined:
+        matches = (
+            f"(SELECT item_id, order_id, {item} AS item FROM {source} WHERE item_id IS NOT NULL GROUP BY item_id, order_id) "
+            f"JOIN (SELECT order_id, {placed} AS placed FROM {source} WHERE item_id IS NULL GROUP BY order_id) USING (order_id)"
+        )
+    else:
+        matches = f"(SELECT item_id, order_id, {item} AS item, {placed} AS placed FROM {source} GROUP BY item_id, order_id)"
     return (
         "SELECT item_id, order_id, item.sku, placed.store_id, "
-        "timestamp_millis(greatest(-item.age, -placed.age)) AS matched_at "
-        f"FROM (SELECT item_id, order_id, {item} AS item, {placed} AS placed FROM {source} GROUP BY item_id, order_id)"
+        f"timestamp_millis(greatest(-item.age, -placed.age)) AS matched_at FROM {matches}"
     )
 
 
@@ -84,10 +100,12 @@ def match_items_to_orders(
     one row per item and order once a message of each has arrived.
 
     ``sku`` and ``store_id`` are those of the earliest messages, and ``matched_at`` is
-    the time by which both were published. See ``matched_messages`` for ``within``.
+    the time by which both were published. Items and orders match however far apart
+    they are published; see ``matched_messages`` for ``within``, which limits that.
     """
-    matches = matched_messages(items, orders, within)
-    return reduce_stream(matches, table, first_messages, matches_sql(f"{table}_changes"), checkpoint, location, trigger)
+    rows = matched_messages(items, orders, within) if within else messages_of_both(items, orders)
+    view = matches_sql(f"{table}_changes", joined=not within)
+    return reduce_stream(rows, table, first_messages, view, checkpoint, location, trigger)
 
 
 # Hourly sales ------------------------------------------------------------------------

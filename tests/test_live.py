@@ -143,6 +143,20 @@ def test_reports_wait_for_the_clock_and_are_withdrawn(spark, scratch):
         assert sorted(r.order_id for r in spark.table(table).collect()) == expected
 
 
+def test_unlimited_matches_keep_no_messages_in_state(spark, scratch):
+    table = "live.matches_any_time"
+    spark.sql(f"DROP TABLE IF EXISTS {table}_changes")
+    steps = [("orders", {"id": "a", "store_id": "s"}, 0), ("items", {"id": "1", "order_id": "a", "sku": "x"}, 90_000)]
+    for folder in ("items", "orders"):
+        messages(spark, []).write.parquet(f"{scratch}/{folder}")
+    for n_matches, (folder, payload, minutes) in enumerate(steps):
+        write_files(spark, messages(spark, [(payload, minutes)]), f"{scratch}/{folder}", 1)
+        inputs = [ingest_micro_batches(spark, f"{scratch}/{name}") for name in ("items", "orders")]
+        query = live.match_items_to_orders(*inputs, table, f"{scratch}/checkpoint", f"{scratch}/table")
+        assert not query.lastProgress["stateOperators"]
+        assert spark.table(table).count() == n_matches
+
+
 def test_limited_matches_free_their_state(spark, scratch):
     table = "live.matches_within"
     spark.sql(f"DROP TABLE IF EXISTS {table}_changes")
