@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 # deployment, while the class name always resolves when the module is present.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Messages are mostly ids as text, which take about half the space in this format.
+AVRO_COMPRESSION = {"compression": "zstandard"}
+
 
 def scan_avro_glob(spark: SparkSession, glob: str) -> DataFrame:
     """Every Avro file matched by ``glob``, with the schema stored in the files.
@@ -18,6 +21,6 @@ def scan_avro_glob(spark: SparkSession, glob: str) -> DataFrame:
     return spark.read.format(AVRO).option("ignoreExtension", "true").load(glob)
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as Avro files under ``path``."""
-    df.write.format(AVRO).mode(mode).save(path)
+def write_avro(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 0) -> None:
+    """Write ``df`` as Avro files under ``path``, of at most ``rows_per_file`` rows if given."""
+    df.write.format(AVRO).mode(mode).options(**AVRO_COMPRESSION, maxRecordsPerFile=rows_per_file).save(path)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions.messages import ENVELOPE_SCHEMA
 from larder.operators.merge import latest_by_key, latest_by_key_sql, upsert_latest
-from larder.sources.avro import AVRO
+from larder.sources.avro import AVRO, AVRO_COMPRESSION
 from larder.sources.tables import (
     append_once,
     materialize_table,
@@ -83,6 +83,7 @@ def archive_stream(
     writer = (
         stream.select("message", "timestamp")
         .writeStream.format(AVRO)
+        .options(**AVRO_COMPRESSION)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
