@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Tables are mostly ids as text, which take about half the space in this format.
+COMPRESSION = {"compression": "zstd"}
+
+
 class SchemaMismatch(RuntimeError):
     """Rows do not fit the table they are appended to."""
 
@@ -79,7 +83,7 @@ def materialize_table(
     _versions.append(TableVersion(name, path, datetime.datetime.now(datetime.timezone.utc)))
     exists = table_exists(spark, name)
     if bucket_by is None:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**COMPRESSION).parquet(path)
         if exists and _same_columns(spark.table(name), df) and _bucket_spec(spark, name) is None:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
@@ -94,7 +98,7 @@ def materialize_table(
         .format("parquet")
         .bucketBy(buckets, bucket_by)
         .sortBy(bucket_by)
-        .option("path", path)
+        .options(**COMPRESSION, path=path)
         .saveAsTable(version)
     )
     same = exists and _same_columns(spark.table(name), df) and _bucket_spec(spark, name) == (buckets, [bucket_by])
@@ -201,7 +205,7 @@ def append_table(df: DataFrame, name: str, location: str | None = None) -> int:
         if got != want:
             raise SchemaMismatch(f"{name}: rows {got} do not fit table {want}")
     seen = Observation(f"append_{name}_{uuid.uuid4().hex}")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("append").format("parquet")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("n_rows")).write.mode("append").format("parquet").options(**COMPRESSION)
     if location and not table_exists(spark, name):
         writer = writer.option("path", location)
     writer.saveAsTable(name)
@@ -233,7 +237,7 @@ def append_once(df: DataFrame, name: str, load: str) -> None:
     spark = df.sparkSession
     root = table_location(spark, name)
     written, final = f"{root}/_writing-{uuid.uuid4().hex}", f"{root}/load-{load}"
-    df.write.parquet(written)
+    df.write.options(**COMPRESSION).parquet(written)
     jvm = spark.sparkContext._jvm
     source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (written, final))
     files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
