@@ -3,8 +3,8 @@
 ``daily_store_sales`` (per order day and store), ``daily_product_sales`` (per
 order day and SKU) and ``customer_order_summary`` (per customer) all read the
 latest version of every order and item, so redeliveries, retries and
-corrected copies count once. Where a store, SKU or customer may hold a large
-share of rows, rows are summed before they are joined to its snapshot.
+corrected copies count once. Where a store or customer may hold a large share
+of rows, rows are summed before they are joined to its snapshot.
 """
 
 from __future__ import annotations
@@ -37,10 +37,13 @@ def items_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per order id: items, and items whose SKU no product row carries. An item
     without a SKU isn't counted among the latter."""
     known_skus = products.select(F.col("sku").alias("known_sku")).distinct()
-    per_sku = items.where("order_id is not null").groupBy("order_id", "sku").agg(F.count("*").alias("n"))
-    flagged = per_sku.join(known_skus, per_sku["sku"] == known_skus["known_sku"], "left")
-    unknown = F.when(F.col("sku").isNotNull() & F.col("known_sku").isNull(), F.col("n")).otherwise(0)
-    return flagged.groupBy("order_id").agg(F.sum("n").alias("n_items"), F.sum(unknown).alias("n_unknown_sku_items"))
+    # The product list is small enough to be sent to every task, so items are
+    # looked up where they are and only counts per order are shuffled.
+    flagged = items.where("order_id is not null").join(known_skus, items["sku"] == known_skus["known_sku"], "left")
+    unknown = F.col("sku").isNotNull() & F.col("known_sku").isNull()
+    return flagged.groupBy("order_id").agg(
+        F.count("*").alias("n_items"), F.count_if(unknown).alias("n_unknown_sku_items")
+    )
 
 
 def store_sales(

@@ -6,6 +6,7 @@ import re
 
 from larder.operators.merge import latest_by_key
 from larder.plans import reports
+from larder.plans.dashboards import items_per_order
 from larder.plans.staging import stage_items
 from larder.sources.raw import read_raw
 
@@ -48,6 +49,18 @@ def test_latest_by_key_uses_no_window(spark):
     assert "partial_max" in p
 
 
+def test_items_are_shuffled_once_to_count_them_per_order(spark):
+    # Made-up items: a known, an unknown and a missing SKU, and one without an order.
+    items = spark.createDataFrame([("o1", "A"), ("o1", "B"), ("o2", None), (None, "A")], "order_id string, sku string")
+    counted = items_per_order(items, spark.createDataFrame([("A",), ("A",)], "sku string"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        assert plan(counted).count("Exchange hashpartitioning(order_id") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {tuple(r) for r in counted.collect()} == {("o1", 2, 1), ("o2", 1, 0)}
+
+
 def test_upsert_reads_the_current_table_bucketed(spark, scratch):
     from larder.operators.merge import upsert_latest
     from larder.streaming.jobs import merge_into_table
